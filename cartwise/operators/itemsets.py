@@ -20,6 +20,9 @@ Output columns: ``segment_code, items (sorted), freq, support, n``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +35,13 @@ _TAG = "\u0001"
 
 
 def segment_thresholds(baskets: DataFrame, min_support, min_baskets: int = 20) -> DataFrame:
-    """Per mined segment: basket total ``n`` and minimum count ``min_count``.
+    """Per mined segment: basket total ``n``, largest basket and minimum count.
 
-    One row per segment, so it is broadcast into the joins that use it.
+    One row per segment, so it is small enough to collect and broadcast.
     """
     return (
         baskets.groupBy(SEGMENT)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max(F.size(ITEMS)).alias("largest"))
         .where(F.col("n") >= F.lit(min_baskets))
         .withColumn("min_count", F.greatest(min_count(min_support, F.col("n")), F.lit(1)))
     )
@@ -56,21 +59,15 @@ class ExplosiveThreshold(ValueError):
     """The threshold makes every subset of some large basket frequent."""
 
 
-def check_threshold(baskets: DataFrame, min_support, min_baskets: int = 20,
-                    largest_whole: int = 24) -> None:
+def check_threshold(limits: list, min_support, largest_whole: int = 24) -> None:
     """Refuse thresholds whose output is certainly exponential.
 
     When a mined segment's minimum count is 1, every subset of each of its
     baskets is frequent, so a basket of ``k`` items alone yields ``2^k - 1``
     sets.  Such a run cannot finish on any engine; it raises instead of
-    filling the disk.  Only one row per segment reaches the driver.
+    filling the disk.
     """
-    sizes = (baskets.groupBy(SEGMENT)
-             .agg(F.count(F.lit(1)).alias("n"), F.max(F.size(ITEMS)).alias("largest"))
-             .where(F.col("n") >= F.lit(min_baskets))
-             .withColumn("min_count", min_count(min_support, F.col("n")))
-             .where((F.col("min_count") <= 1) & (F.col("largest") > largest_whole)))
-    bad = sizes.collect()
+    bad = [r for r in limits if r["min_count"] <= 1 and (r["largest"] or 0) > largest_whole]
     if bad:
         detail = ", ".join(f"segment {r[SEGMENT]}: {r['n']} baskets, largest {r['largest']} items"
                            for r in bad)
@@ -81,13 +78,24 @@ def check_threshold(baskets: DataFrame, min_support, min_baskets: int = 20,
 
 def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apriori",
                       max_len: int | None = None, min_baskets: int = 20) -> DataFrame:
-    """Frequent item sets of every segment with at least ``min_baskets`` baskets."""
+    """Frequent item sets of every segment with at least ``min_baskets`` baskets.
+
+    The baskets are materialised once, since both miners read them several
+    times; the per-segment thresholds (one row per segment) are collected to
+    plan the run and sent back as a broadcast table.
+    """
+    spark = baskets.sparkSession
+    kept = materialize(baskets.select(SEGMENT, CUSTOMER, ITEMS))
+    rows = segment_thresholds(kept, min_support, min_baskets).collect()
     if max_len is None:
-        check_threshold(baskets, min_support, min_baskets)
+        check_threshold(rows, min_support)
+    limits = spark.createDataFrame(
+        [(r[SEGMENT], r["n"], r["min_count"]) for r in rows],
+        "segment_code bigint, n bigint, min_count bigint")
     if algorithm == "apriori":
-        return apriori(baskets, min_support, max_len=max_len, min_baskets=min_baskets)
+        return apriori(kept, limits, max_len=max_len)
     if algorithm == "fpgrowth":
-        sets = fpgrowth(baskets, min_support, min_baskets=min_baskets)
+        sets = fpgrowth(kept, limits)
         if max_len is not None:
             sets = sets.where(F.size(ITEMS) <= max_len)
         return sets
@@ -102,8 +110,7 @@ def _with_support(sets: DataFrame) -> DataFrame:
     )
 
 
-def apriori(baskets: DataFrame, min_support, *, max_len: int | None = None,
-            min_baskets: int = 20) -> DataFrame:
+def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None) -> DataFrame:
     """Level-wise mining with candidate generation and subset pruning.
 
     Level ``k`` keeps, for every basket, the frequent ``k``-sets it contains
@@ -115,7 +122,7 @@ def apriori(baskets: DataFrame, min_support, *, max_len: int | None = None,
     Each level's contained sets are materialised, which keeps the plan from
     growing with the number of levels.
     """
-    limits = F.broadcast(segment_thresholds(baskets, min_support, min_baskets))
+    limits = F.broadcast(limits)
     items = basket_items(baskets).join(limits.select(SEGMENT), SEGMENT, "left_semi")
 
     counts = items.groupBy(SEGMENT, ITEM).agg(F.count(F.lit(1)).alias("freq"))
@@ -146,11 +153,13 @@ def apriori(baskets: DataFrame, min_support, *, max_len: int | None = None,
             # nothing to prune and the pairs are never enumerated per segment
             grown = grown.join(_candidates(levels[-1].select(SEGMENT, ITEMS), k),
                                [SEGMENT, ITEMS], "left_semi")
+        # grown rows are read twice (counted, then filtered to the frequent sets)
         grown = materialize(grown)
-        level = materialize(
+        level = (
             grown.groupBy(SEGMENT, ITEMS).agg(F.count(F.lit(1)).alias("freq"))
             .join(limits, SEGMENT).where(F.col("freq") >= F.col("min_count"))
             .select(SEGMENT, ITEMS, "freq", "n")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         if level.isEmpty():
             release(grown)
@@ -203,8 +212,8 @@ def _candidates(previous: DataFrame, k: int) -> DataFrame:
     return joined.join(missing, [SEGMENT, ITEMS], "left_anti")
 
 
-def fpgrowth(baskets: DataFrame, min_support, *, min_baskets: int = 20,
-             batch_ratio: float = 2.0) -> DataFrame:
+def fpgrowth(baskets: DataFrame, limits: DataFrame, *, batch_ratio: float = 4.0,
+             parallel: int = 4) -> DataFrame:
     """MLlib FP-Growth over segment-tagged items, batching similar segments.
 
     Segments are sorted by minimum count and grouped while the largest count
@@ -214,7 +223,6 @@ def fpgrowth(baskets: DataFrame, min_support, *, min_baskets: int = 20,
     given ``(count - 0.5) / rows`` so that it lands on that exact count.
     Only the per-segment thresholds (one row per segment) reach the driver.
     """
-    limits = segment_thresholds(baskets, min_support, min_baskets)
     rows = sorted((r[SEGMENT], r["n"], r["min_count"]) for r in limits.collect())
     rows.sort(key=lambda r: r[2])
     batches: list[list[tuple[int, int, int]]] = []
@@ -224,8 +232,8 @@ def fpgrowth(baskets: DataFrame, min_support, *, min_baskets: int = 20,
         else:
             batches.append([row])
     limits = F.broadcast(limits)
-    out = None
-    for batch in batches:
+
+    def fit(batch: list[tuple[int, int, int]]) -> DataFrame:
         codes = [r[0] for r in batch]
         total = sum(r[1] for r in batch)
         floor = min(r[2] for r in batch)
@@ -237,12 +245,19 @@ def fpgrowth(baskets: DataFrame, min_support, *, min_baskets: int = 20,
         )
         model = FPGrowth(itemsCol=ITEMS, minSupport=(floor - 0.5) / total,
                          minConfidence=1.0).fit(tagged)
-        found = model.freqItemsets.select(
+        return model.freqItemsets.select(
             F.split(F.element_at(ITEMS, 1), _TAG).getItem(0).cast("long").alias(SEGMENT),
             F.array_sort(F.transform(ITEMS, lambda x: F.split(x, _TAG).getItem(1))).alias(ITEMS),
             "freq",
         )
-        out = found if out is None else out.unionByName(found)
+
+    # each fit first counts its items in a job of its own; the batches are
+    # independent, so those jobs are submitted together
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(batches)))) as pool:
+        found = list(pool.map(fit, batches))
+    out = None
+    for part in found:
+        out = part if out is None else out.unionByName(part)
     if out is None:
         schema = "segment_code bigint, items array<string>, freq bigint, n bigint"
         return _with_support(baskets.sparkSession.createDataFrame([], schema))
