@@ -80,13 +80,18 @@ def block_case(ordinal: Column, blocks: Sequence[tuple[int, int, int]]) -> Colum
 
 
 def block_segments(lines: DataFrame,
-                   blocks: Sequence[tuple[int, int, int]] = MAIN_COUNTRY_BLOCKS) -> DataFrame:
+                   blocks: Sequence[tuple[int, int, int]] = MAIN_COUNTRY_BLOCKS,
+                   country: str | None = None) -> DataFrame:
     """Main-country customers numbered by first line, with their block code.
 
-    Customers numbered beyond the last block get no row, so their lines keep
-    their country's code.
+    The main country is ``country`` when given, else the one with the most
+    lines.  Customers numbered beyond the last block get no row, so their
+    lines keep their country's code.
     """
-    main = main_country(lines)
+    if country is None:
+        main = main_country(lines)
+    else:
+        main = lines.sparkSession.createDataFrame([(country,)], "country string")
     local = with_customer(lines).join(F.broadcast(main), "country", "left_semi")
     firsts = local.groupBy(as_integer(F.col("customer_id")).alias("customer_code")).agg(
         F.min(position()).alias("first"))
