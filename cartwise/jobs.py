@@ -69,6 +69,7 @@ JOBS = {
     "top_regions": prepare.top_regions,
     "segment_dimension": prepare.segment_dimension,
     "build_fact_table": prepare.build_fact_table,
+    "merge_export_into_star": prepare.merge_export_into_star,
     "standardize_export_lines": prepare.standardize_export_lines,
     "description_conflicts": prepare.description_conflicts,
     "late_export_lines": prepare.late_export_lines,

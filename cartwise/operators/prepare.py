@@ -225,3 +225,66 @@ def late_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("months_late") > 0)
         .select(*POSITION, "invoice", "invoice_date", "months_late")
     )
+
+
+def _new_ids(existing: DataFrame, id_col: str, fresh: DataFrame, order: list[Column]) -> DataFrame:
+    """Ids for ``fresh`` rows continuing after the largest id in ``existing``."""
+    base = existing.agg(F.max(id_col)).first()[0]
+    start = 0 if base is None else base + 1
+    numbered = with_ordinal(fresh, order, "_k")
+    return numbered.withColumn(id_col, (F.lit(start) + F.col("_k")).cast("long")).drop("_k")
+
+
+def merge_star(star: dict[str, DataFrame], segmented: DataFrame, names: DataFrame,
+               regions: DataFrame) -> dict[str, DataFrame]:
+    """Add a batch of segmented export lines to existing star tables.
+
+    Existing ids never change.  Customers, items and segments not seen before
+    get ids after the current largest one, in the same orders as a full
+    build (first line in segment order, item code, segment code).  Fact lines
+    are identified by their source position, so lines already in the fact
+    table, and copies within the batch, are appended only once.
+    """
+    facts, shoppers, products, groups = (star["purchase_facts"], star["shoppers"],
+                                         star["products"], star["shopper_groups"])
+    lines = (segmented.join(facts.select(*POSITION), POSITION, "left_anti")
+             .dropDuplicates(POSITION))
+
+    firsts = (lines.join(shoppers.select("customer_code"), "customer_code", "left_anti")
+              .groupBy("customer_code").agg(F.min(F.struct("segment_code", *POSITION)).alias("first")))
+    new_customers = _new_ids(shoppers, "customer_id", firsts, [F.col("first")])
+    listed = name_list(names).select(F.col("position").alias("customer_id"),
+                                     F.col("name").alias("customer_name"), "gender")
+    new_customers = new_customers.join(listed, "customer_id", "left").select(*shoppers.columns)
+
+    named = F.when(F.col("description").isNotNull(), F.struct(*POSITION, "description"))
+    codes = (lines.join(products.select(F.col("item_code").alias("stock_code")), "stock_code", "left_anti")
+             .groupBy("stock_code").agg(F.min(named).alias("first")))
+    new_items = _new_ids(products, "item_id", codes, [F.col("stock_code")]).select(
+        "item_id", F.col("stock_code").alias("item_code"), F.col("first.description").alias("item_name"))
+
+    seg_codes = (lines.select("segment_code").distinct()
+                 .join(groups.select("segment_code"), "segment_code", "left_anti"))
+    labels = regions.select(F.col("rank").alias("segment_id"), F.col("iso2").alias("country_code"),
+                            F.col("country").alias("country_name"), F.col("admin_name").alias("region_name"))
+    new_groups = (_new_ids(groups, "segment_id", seg_codes, [F.col("segment_code")])
+                  .join(labels, "segment_id", "left").select(*groups.columns))
+
+    all_customers = shoppers.unionByName(new_customers)
+    all_items = products.unionByName(new_items)
+    all_groups = groups.unionByName(new_groups)
+    new_facts = _new_ids(facts, "line_id", lines.drop("customer_id"), [position()])
+    appended = (
+        new_facts.join(all_customers.select("customer_code", "customer_id"), "customer_code", "left")
+        .join(all_items.select(F.col("item_code").alias("stock_code"), "item_id"), "stock_code", "left")
+        .join(all_groups.select("segment_code", "segment_id"), "segment_code", "left")
+        .select(
+            "line_id", "invoice", "item_id", "customer_id", "segment_id",
+            purchase_day(F.col("invoice_date")).alias("purchase_date"), "quantity",
+            round_money(F.col("price")).alias("unit_price"),
+            round_money(F.col("price") * F.col("quantity")).alias("line_total"),
+            *POSITION,
+        )
+    )
+    return {"purchase_facts": facts.unionByName(appended), "shoppers": all_customers,
+            "products": all_items, "shopper_groups": all_groups}

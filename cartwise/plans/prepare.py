@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import as_integer
 from cartwise.operators import prepare as P
+from cartwise.operators.materialize import materialize
 from cartwise.operators.ordinals import with_ordinal
 from cartwise.plans.common import store_root, tables
 from cartwise.sources import delimited
@@ -126,6 +127,36 @@ def star_from_export(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
             "shopper_groups": segments}
 
 
+def merge_export_into_star(spark: SparkSession, data_dir: str, split_month: str = "202407") -> DataFrame:
+    """Build the star schema from the export files before ``split_month``, then merge the rest.
+
+    The export files are named by the month they cover; the earlier files
+    form the existing star tables and the later files the new batch.  Codes
+    and blocks come from the whole export, which leaves those of earlier
+    lines unchanged because their first lines are in the earlier files.
+    Returns the merged fact table; rerunning the merge appends nothing.
+    """
+    lines = _export(spark, data_dir)
+    month = F.regexp_extract(F.col("export_file"), r"export_(\d{6})", 1)
+    earlier = lines.where(month < F.lit(split_month))
+    names = read_table(spark, data_dir, "first_names")
+    cities = read_table(spark, data_dir, "world_cities")
+    regions = P.top_regions(cities, _main_country_name(spark, data_dir))
+    codes, blocks = P.first_seen_country_codes(lines), P.block_segments(lines)
+    segmented = P.segment_override(lines, codes, blocks)
+    seg_before = segmented.where(month < F.lit(split_month))
+    star = {
+        "shoppers": P.customer_dimension(seg_before, names),
+        "products": P.item_dimension(earlier),
+        "shopper_groups": P.segment_dimension(seg_before, regions),
+    }
+    star["purchase_facts"] = P.fact_table(seg_before, star["shoppers"], star["products"],
+                                          star["shopper_groups"])
+    star = {k: materialize(v) for k, v in star.items()}
+    merged = P.merge_star(star, segmented.where(month >= F.lit(split_month)), names, regions)
+    return merged["purchase_facts"]
+
+
 def build_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact lines with surrogate ids, day and rounded money, one per export line."""
     return star_from_export(spark, data_dir)["purchase_facts"]

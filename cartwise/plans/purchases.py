@@ -23,17 +23,23 @@ def purchase_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.purchase_view(facts, products, shoppers, groups)
 
 
+# lines of one segment; the segment code is a bound parameter, and the
+# tables are passed in as DataFrames that Spark registers for the query
+SEGMENT_LINES_SQL = """
+SELECT f.line_id, s.customer_code, p.item_code, f.purchase_date, f.quantity
+FROM {facts} f
+JOIN {groups} g ON g.segment_id = f.segment_id AND g.segment_code = :segment
+LEFT JOIN {shoppers} s ON s.customer_id = f.customer_id
+LEFT JOIN {products} p ON p.item_id = f.item_id
+"""
+
+
 def segment_lines(spark: SparkSession, data_dir: str, segment: int = 1) -> DataFrame:
     """Lines of one segment, chosen by its code, with customer and item codes."""
     facts, products, shoppers, groups = tables(
         spark, data_dir, "purchase_facts", "products", "shoppers", "shopper_groups")
-    chosen = groups.where(F.col(SEGMENT) == F.lit(segment)).select("segment_id")
-    return (
-        facts.join(chosen, "segment_id")
-        .join(shoppers.select("customer_id", "customer_code"), "customer_id", "left")
-        .join(products.select("item_id", "item_code"), "item_id", "left")
-        .select("line_id", "customer_code", "item_code", "purchase_date", "quantity")
-    )
+    return spark.sql(SEGMENT_LINES_SQL, args={"segment": segment}, facts=facts,
+                     products=products, shoppers=shoppers, groups=groups)
 
 
 def chosen_segment_purchases(spark: SparkSession, data_dir: str,
