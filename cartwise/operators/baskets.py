@@ -124,21 +124,18 @@ def basket_flags(lines: DataFrame) -> DataFrame:
     """Long form of the customer-by-item 0/1 matrix of net baskets.
 
     One row per segment, customer of the segment and item of the segment.
-    The customers and items of a segment are joined on the segment key, which
-    is inherent to a dense matrix: its size is customers times items, so use
-    it for reporting on chosen segments, not as a mining input.
+    Each segment's item list (one row per segment, bounded by the item
+    catalogue) is broadcast to the customers' net baskets and exploded there,
+    so the rows of a large segment are produced by many tasks, partitioned by
+    customer, instead of pairing the segment's customers and items in one.
     """
-    net = net_quantity(lines)
-    customers = net.select(SEGMENT, CUSTOMER).distinct()
-    items = net.select(SEGMENT, ITEM).distinct()
-    grid = customers.join(items, SEGMENT)
+    baskets = net_baskets(lines)
+    catalogue = lines.groupBy(SEGMENT).agg(F.array_sort(F.collect_set(ITEM)).alias("catalogue"))
     return (
-        grid.join(net.select(SEGMENT, CUSTOMER, ITEM, "net_quantity"),
-                  [SEGMENT, CUSTOMER, ITEM], "left")
-        .select(
-            SEGMENT, CUSTOMER, F.col(ITEM).alias("item_code"),
-            presence_flag(F.coalesce(F.col("net_quantity"), F.lit(0))).alias("flag"),
-        )
+        baskets.join(F.broadcast(catalogue), SEGMENT)
+        .select(SEGMENT, CUSTOMER, ITEMS, F.explode("catalogue").alias("item_code"))
+        .select(SEGMENT, CUSTOMER, "item_code",
+                F.array_contains(ITEMS, F.col("item_code")).cast("int").alias("flag"))
     )
 
 
