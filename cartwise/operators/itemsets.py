@@ -81,8 +81,8 @@ def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apri
     """Frequent item sets of every segment with at least ``min_baskets`` baskets.
 
     The baskets are materialised once, since both miners read them several
-    times; the per-segment thresholds (one row per segment) are collected to
-    plan the run and sent back as a broadcast table.
+    times, and so is the result; the per-segment thresholds (one row per
+    segment) are collected to plan the run and sent back as a broadcast table.
     """
     spark = baskets.sparkSession
     kept = materialize(baskets.select(SEGMENT, CUSTOMER, ITEMS))
@@ -93,13 +93,15 @@ def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apri
         [(r[SEGMENT], r["n"], r["min_count"]) for r in rows],
         "segment_code bigint, n bigint, min_count bigint")
     if algorithm == "apriori":
-        return apriori(kept, limits, max_len=max_len)
-    if algorithm == "fpgrowth":
+        sets = apriori(kept, limits, max_len=max_len)
+    elif algorithm == "fpgrowth":
         sets = fpgrowth(kept, limits)
         if max_len is not None:
             sets = sets.where(F.size(ITEMS) <= max_len)
-        return sets
-    raise ValueError(f"unknown algorithm {algorithm!r}")
+    else:
+        raise ValueError(f"unknown algorithm {algorithm!r}")
+    # rules read the sets several times (splits and both sides' counts)
+    return materialize(sets)
 
 
 def _with_support(sets: DataFrame) -> DataFrame:
@@ -110,7 +112,8 @@ def _with_support(sets: DataFrame) -> DataFrame:
     )
 
 
-def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None) -> DataFrame:
+def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None,
+            prune: bool = True) -> DataFrame:
     """Level-wise mining with candidate generation and subset pruning.
 
     Level ``k`` keeps, for every basket, the frequent ``k``-sets it contains
@@ -148,7 +151,7 @@ def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None
                     F.concat(F.col(f"c.{ITEMS}"), F.array(F.col(f"i.{ITEM}"))).alias(ITEMS),
                     F.col(f"i.{ITEM}").alias("last"))
         )
-        if k > 2:
+        if k > 2 and prune:
             # at k = 2 every pair of frequent items is a candidate, so there is
             # nothing to prune and the pairs are never enumerated per segment
             grown = grown.join(_candidates(levels[-1].select(SEGMENT, ITEMS), k),
@@ -168,7 +171,7 @@ def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None
         next_contained = materialize(grown.join(level.select(SEGMENT, ITEMS), [SEGMENT, ITEMS],
                                                 "left_semi"))
         release(grown)
-        if k > 2:
+        if k > 2 and prune:
             release(contained)
         contained = next_contained
         levels.append(level)

@@ -27,7 +27,11 @@ def with_ordinal(df: DataFrame, order: list[Column | str], name: str = "ordinal"
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    local = materialize(ranged.withColumn("_mid", F.monotonically_increasing_id()))
+    local = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    if n > 1:
+        # range bounds come from a sample whose rows depend on upstream order;
+        # materialising fixes one partitioning for the counts and the numbers
+        local = materialize(local)
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     counts = local.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     # one row per partition: the running total is tiny and safe in one task
