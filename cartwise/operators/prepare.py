@@ -112,6 +112,7 @@ def segment_override(lines: DataFrame, codes: DataFrame | None = None,
     """
     codes = codes if codes is not None else first_seen_country_codes(lines)
     blocks = blocks if blocks is not None else block_segments(lines)
+    check_block_codes(codes, blocks)
     base = with_customer(lines).withColumn("customer_code", as_integer(F.col("customer_id")))
     return (
         base.join(codes.select("country", "country_code"), "country", "left")
@@ -121,6 +122,26 @@ def segment_override(lines: DataFrame, codes: DataFrame | None = None,
     )
 
 
+class SegmentCodeCollision(ValueError):
+    """A country code equals the code of a customer block of another country."""
+
+
+def check_block_codes(codes: DataFrame, blocks: DataFrame) -> None:
+    """Refuse country codes that coincide with block codes.
+
+    Blocks split the main country, whose code is 0, so block code 0 is meant
+    to keep that code; any other block code equal to a country's code would
+    merge two unrelated segments (with 41 countries, code 40 would).  Only
+    the countries that collide (one small row each) reach the driver.
+    """
+    taken = blocks.where(F.col("block_code") != 0).select(F.col("block_code").alias("country_code")).distinct()
+    clash = codes.join(taken, "country_code", "left_semi").select("country", "country_code").collect()
+    if clash:
+        raise SegmentCodeCollision(
+            "country codes collide with block codes: "
+            + ", ".join(f"{r['country']} = {r['country_code']}" for r in clash))
+
+
 def name_list(names: DataFrame) -> DataFrame:
     """First-name list numbered by popularity (count descending, then name)."""
     return with_ordinal(names, [F.col("name_count").desc(), F.col("name").asc()], "position")

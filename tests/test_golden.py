@@ -189,3 +189,10 @@ def test_line_and_net_baskets(spark):
     assert line == {(0, 30): ["A", "B"], (1, 20): ["A"], (40, 10): ["B", "C"], (2, 20): ["D"]}
     net = {(r[0], r[1]): r[2] for r in B.net_baskets(lines).collect()}
     assert net == {(0, 30): ["A", "B"], (1, 20): [], (40, 10): ["B", "C"], (2, 20): ["D"], (1, 40): []}
+
+
+def test_country_codes_colliding_with_block_codes_are_refused(spark, export):
+    # a made-up block code 2 collides with Germany's country code 2
+    blocks = P.block_segments(export, ((0, 1, 0), (1, 2, 2)), country="United Kingdom")
+    with pytest.raises(P.SegmentCodeCollision):
+        P.segment_override(export, blocks=blocks)
