@@ -77,7 +77,8 @@ def check_threshold(limits: list, min_support, largest_whole: int = 24) -> None:
 
 
 def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apriori",
-                      max_len: int | None = None, min_baskets: int = 20) -> DataFrame:
+                      max_len: int | None = None, min_baskets: int = 20,
+                      max_rows: int | None = None) -> DataFrame:
     """Frequent item sets of every segment with at least ``min_baskets`` baskets.
 
     The baskets are materialised once, since both miners read them several
@@ -93,7 +94,7 @@ def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apri
         [(r[SEGMENT], r["n"], r["min_count"]) for r in rows],
         "segment_code bigint, n bigint, min_count bigint")
     if algorithm == "apriori":
-        sets = apriori(kept, limits, max_len=max_len)
+        sets = apriori(kept, limits, max_len=max_len, max_rows=max_rows)
     elif algorithm == "fpgrowth":
         sets = fpgrowth(kept, limits)
         if max_len is not None:
@@ -113,7 +114,7 @@ def _with_support(sets: DataFrame) -> DataFrame:
 
 
 def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None,
-            prune: bool = True) -> DataFrame:
+            prune: bool = True, max_rows: int | None = None) -> DataFrame:
     """Level-wise mining with candidate generation and subset pruning.
 
     Level ``k`` keeps, for every basket, the frequent ``k``-sets it contains
@@ -123,7 +124,9 @@ def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None
     counted with a map-side combined aggregate and held to the segment's
     minimum count.  The loop stops at the first empty level or at ``max_len``.
     Each level's contained sets are materialised, which keeps the plan from
-    growing with the number of levels.
+    growing with the number of levels.  With ``max_rows`` a level whose
+    (basket, candidate) rows exceed the budget raises ``ExplosiveThreshold``
+    instead of running on.
     """
     limits = F.broadcast(limits)
     items = basket_items(baskets).join(limits.select(SEGMENT), SEGMENT, "left_semi")
@@ -158,6 +161,12 @@ def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None
                                [SEGMENT, ITEMS], "left_semi")
         # grown rows are read twice (counted, then filtered to the frequent sets)
         grown = materialize(grown)
+        if max_rows is not None:
+            rows = grown.count()
+            if rows > max_rows:
+                raise ExplosiveThreshold(
+                    f"level {k} holds {rows} (basket, candidate) rows, over the budget of "
+                    f"{max_rows}; raise the support or the minimum basket count")
         level = (
             grown.groupBy(SEGMENT, ITEMS).agg(F.count(F.lit(1)).alias("freq"))
             .join(limits, SEGMENT).where(F.col("freq") >= F.col("min_count"))
