@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cartwise.functions.columns import as_integer
 from cartwise.operators import prepare as P
 from cartwise.operators.materialize import materialize
-from cartwise.operators.ordinals import with_ordinal
 from cartwise.plans.common import store_root, tables
 from cartwise.sources import delimited
 from cartwise.sources.tables import SCHEMAS, read_table

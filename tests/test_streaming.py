@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from cartwise.plans.prepare import ingest
 from cartwise.plans.purchases import item_support_by_segment
 from cartwise.sources.tables import read_table
