@@ -72,3 +72,22 @@ def test_ordinals_match_a_global_row_number(spark):
     got = with_ordinal(df, [F.col("k")], partitions=7)
     expected = df.withColumn("ordinal", F.row_number().over(Window.orderBy("k")) - 1)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_publishing_a_date_again_replaces_its_rows(spark):
+    from cartwise.plans.suggestions import REPORT_SCHEMA, publish_report, read_published
+    path = tempfile.mkdtemp(prefix="published-")
+
+    def report(day, names):
+        # made-up report rows
+        rows = [(i, n, 1, "Seg", ["a"], ["A"], "b", "B", __import__("datetime").date.fromisoformat(day))
+                for i, n in enumerate(names)]
+        return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+    publish_report(spark, report("2024-12-21", ["x", "y"]), path, "2024-12-21")
+    publish_report(spark, report("2024-12-21", ["z"]), path, "2024-12-21")
+    publish_report(spark, report("2024-12-22", ["w"]), path, "2024-12-22")
+    got = sorted((str(r["prediction_date"]), r["customer_name"]) for r in read_published(spark, path).collect())
+    assert got == [("2024-12-21", "z"), ("2024-12-22", "w")]
+    # a second read sees the same rows
+    assert read_published(spark, path).count() == 2
