@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -80,7 +81,7 @@ def test_publishing_a_date_again_replaces_its_rows(spark):
 
     def report(day, names):
         # made-up report rows
-        rows = [(i, n, 1, "Seg", ["a"], ["A"], "b", "B", __import__("datetime").date.fromisoformat(day))
+        rows = [(i, n, 1, "Seg", ["a"], ["A"], "b", "B", dt.date.fromisoformat(day))
                 for i, n in enumerate(names)]
         return spark.createDataFrame(rows, REPORT_SCHEMA)
 
