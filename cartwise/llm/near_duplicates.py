@@ -5,22 +5,22 @@ of short runs of neighbouring sketch values propose pairs, the sketch of a pair'
 similarity, and the full shingle sets of the remaining pairs decide.
 
 Values that two sets share and that stand side by side in the sorted union also stand side by side in
-both sketches. Sets of up to ``SKETCH`` shingles with a similarity of 0.8 always have a common run of the
-length that ``_run_length`` names; for larger ones the odds of having none are under one in a million.
+both sketches. Sets of up to ``SKETCH`` shingles with a similarity of 0.8 always have such a run of three
+values in common (of two, for sets of four or five); for larger sets the odds of having none are under one
+in a million. Smaller sets are only that similar when they are equal.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import checkpointed, connected_components
 from cartwise.llm.text_arrays import Texts, add_columns, mix, windows
 
-SKETCH = 64
-#: Runs are long enough to be telling and short enough to be common at this similarity.
+SKETCH = 48
 LEAST_SIMILARITY = 0.8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -54,29 +54,26 @@ def _sequence(hashes: np.ndarray) -> int:
     return total
 
 
-def _run_length(n: int) -> int:
-    return 2 if n < 6 else 3 if n < 17 else 4
-
-
 def _sketches(column: pa.Array, size: int) -> dict[str, np.ndarray | list]:
     values, first = shingle_sets(column, size)
     sets = [values[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-    keys = []
-    for one in sets:
-        runs = []
-        for length in {_run_length(len(one)), _run_length(len(one) * 5 // 4)} if len(one) > 3 else ():
-            runs.append(windows(one[:SKETCH], np.array([0, min(len(one), SKETCH)]), length)[0] + np.uint64(length))
-        keys.append(np.concatenate(runs).view(np.int64) if runs else np.zeros(0, np.int64))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)))
     other = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values ^ np.uint64(0x9E3779B97F4A7C15)), dtype=np.uint64)))
     return {
         "n_shingles": np.diff(first),
         "set_a": (total[first[1:]] - total[first[:-1]]).view(np.int64),
         "set_b": (other[first[1:]] - other[first[:-1]]).view(np.int64),
-        "sketch": [one[:SKETCH].view(np.int64) for one in sets], "keys": keys,
+        "sketch": [one[:SKETCH].view(np.int64) for one in sets],
     }
 
 
+def _runs(sketch: str, n: str) -> Column:
+    """Hashes of the runs of neighbouring values that a text is listed under."""
+    lengths = F.expr(f"filter(array(2, 3), r -> ({n} IN (4, 5) AND r = 2) OR ({n} > 4 AND r = 3))")
+    return F.flatten(F.transform(lengths, lambda r: F.transform(
+        F.sequence(F.lit(1), F.size(sketch) - r + 1), lambda at: F.xxhash64(F.slice(sketch, at, r)))))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
 
@@ -90,8 +87,11 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
             linked.append(both > 0 and 100 * both >= percent * (len(a) + len(b) - both))
         return {"linked": linked}
 
-    sides = pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other_text"), "b")
-    return add_columns(sides, compare, "linked boolean").where("linked").select("a", "b")
+    # Each side asks for its text in one join, so that the texts are shuffled once.
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id")).join(texts, "doc_id")
+    text_of = {side: F.min(F.when(F.col("doc_id") == F.col(side), F.col("text"))) for side in ("a", "b")}
+    both = sides.groupBy("a", "b").agg(text_of["a"].alias("text"), text_of["b"].alias("other_text"))
+    return add_columns(both, compare, "linked boolean").where("linked").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = LEAST_SIMILARITY,
@@ -107,7 +107,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         raise ValueError(f"sketches find similarities of {LEAST_SIMILARITY} and more, not {similarity}")
     percent = round(100 * similarity)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    schema = "n_shingles long, set_a long, set_b long, sketch array<long>, keys array<long>"
+    schema = "n_shingles long, set_a long, set_b long, sketch array<long>"
     sketched = checkpointed(add_columns(docs, lambda b: _sketches(b.column("text"), shingle_words), schema).drop("text"))
 
     same = ["set_a", "set_b", "n_shingles"]
@@ -117,7 +117,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         classes.select(F.col("class_id").alias("doc_id"), *same), ["doc_id", *same], "left_semi",
     ).dropDuplicates(["doc_id", *same])
 
-    lists = leaders.select("doc_id", F.explode("keys").alias("key"))
+    lists = leaders.select("doc_id", F.explode(_runs("sketch", "n_shingles")).alias("key"))
     heads = lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
     pairs = lists.join(heads, "key").where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
     sketches = leaders.select("doc_id", "n_shingles", "sketch")
@@ -132,7 +132,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     )
 
 
-def _may_be_similar(similarity: float):
+def _may_be_similar(similarity: float) -> Column:
     """Estimate from the bottom of the union of two sketches, less six standard errors."""
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
