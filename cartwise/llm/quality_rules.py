@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.llm.text_arrays import Texts, add_columns, counts, mix, sums, windows
+from cartwise.llm.text_arrays import Texts, add_columns, counts, mix, occurs_again, sums, windows
 
 SYMBOLS = b"#*$%&|<>"
 #: Phrases of license, cookie and navigation lines.
@@ -45,16 +45,6 @@ def _class(data: np.ndarray, members: bytes) -> np.ndarray:
     return table[data]
 
 
-def _occurs_again(keys: np.ndarray) -> np.ndarray:
-    """Whether each key occurs more than once."""
-    ordered = np.sort(keys)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(twice):
-        return np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(twice, keys), len(twice) - 1)
-    return twice[at] == keys
-
-
 def _occurred_before(keys: np.ndarray) -> np.ndarray:
     """Whether each key has an equal one before it."""
     order = np.argsort(keys, kind="stable")
@@ -72,7 +62,7 @@ def judge(column: pa.Array, rules: LineRules) -> dict[str, np.ndarray | pa.Array
 
     keys, starts = windows(hashes, words.first, 3)
     owner = words.owner()
-    again = _occurs_again(keys ^ mix(owner[starts].astype(np.uint64)))
+    again = occurs_again(keys ^ mix(owner[starts].astype(np.uint64)))
     covered = np.zeros(len(words), bool)
     for k in range(3):
         covered[starts[again] + k] = True

@@ -149,6 +149,16 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     return mix(total[starts]), starts
 
 
+def occurs_again(keys: np.ndarray) -> np.ndarray:
+    """Whether each key occurs more than once."""
+    ordered = np.sort(keys)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(twice):
+        return np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(twice, keys), len(twice) - 1)
+    return twice[at] == keys
+
+
 def sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sum of ``values`` over each range."""
     total = np.zeros(len(values) + 1, np.int64)
