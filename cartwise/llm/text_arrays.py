@@ -189,6 +189,7 @@ def add_columns(
     make: Callable[[pa.RecordBatch], dict[str, pa.Array | np.ndarray | list]],
     schema: str,
     text: str = "text",
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Append computed columns to ``df``; a column of ``df`` with the same name is replaced."""
     added = T._parse_datatype_string(schema)
@@ -201,7 +202,7 @@ def add_columns(
         from pyspark.sql.pandas.types import to_arrow_type
 
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, limit):
                 made = make(part)
                 columns = [part.column(c) for c in kept_names]
                 columns += [made[c] if isinstance(made[c], pa.Array) else pa.array(made[c], to_arrow_type(types[c])) for c in types]
