@@ -142,11 +142,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     stretches = checkpointed(shared_stretches(docs, max(16, size // BUCKET_BYTES)))
     wanted = stretches.select("source", "start", "n").distinct().groupBy("source").agg(
         F.collect_list(F.struct("start", "n")).alias("wanted")).withColumnRenamed("source", "doc_id")
-    sources = add_columns(docs.join(wanted, "doc_id"), _passages, "passages array<struct<start: long, n: long, words: string>>").select(
+    known = docs.where("doc_id IS NOT NULL")  # in both joins, so that the texts are shuffled once
+    sources = add_columns(known.join(wanted, "doc_id"), _passages, "passages array<struct<start: long, n: long, words: string>>").select(
         F.col("doc_id").alias("source"), F.inline("passages"))
     repeats = stretches.join(sources, ["source", "start", "n"]).groupBy("doc_id").agg(
         F.collect_set(F.struct("source", "words")).alias("repeats"))
-    return add_columns(docs.join(repeats, "doc_id", "left"), _keep, "n_words long, n_removed long, kept_text string",
+    unknown = docs.where("doc_id IS NULL").withColumn("repeats", F.lit(None).cast(repeats.schema["repeats"].dataType))
+    return add_columns(known.join(repeats, "doc_id", "left").union(unknown), _keep, "n_words long, n_removed long, kept_text string",
                        limit=AUTOMATON_BYTES).select("doc_id", "n_words", "n_removed", "kept_text")
 
 
