@@ -46,7 +46,7 @@ JOBS = {
     "model_catalog": models.model_catalog,
     "load_segment_models": models.load_segment_models,
     "retrain_one_segment": models.retrain_one_segment,
-    "prototype_description_models": models.prototype_description_models,
+    "description_models": models.description_models,
     "suggest_items": suggestions.suggest_items,
     "suggest_recent_purchases": suggestions.suggest_recent_purchases,
     "suggestion_summary": suggestions.suggestion_summary,

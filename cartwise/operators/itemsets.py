@@ -55,30 +55,8 @@ def basket_items(baskets: DataFrame) -> DataFrame:
     )
 
 
-class ExplosiveThreshold(ValueError):
-    """The threshold makes every subset of some large basket frequent."""
-
-
-def check_threshold(limits: list, min_support, largest_whole: int = 24) -> None:
-    """Refuse thresholds whose output is certainly exponential.
-
-    When a mined segment's minimum count is 1, every subset of each of its
-    baskets is frequent, so a basket of ``k`` items alone yields ``2^k - 1``
-    sets.  Such a run cannot finish on any engine; it raises instead of
-    filling the disk.
-    """
-    bad = [r for r in limits if r["min_count"] <= 1 and (r["largest"] or 0) > largest_whole]
-    if bad:
-        detail = ", ".join(f"segment {r[SEGMENT]}: {r['n']} baskets, largest {r['largest']} items"
-                           for r in bad)
-        raise ExplosiveThreshold(
-            f"support {min_support} gives a minimum count of 1, so every subset of a basket is "
-            f"frequent ({detail}); raise the support or the minimum basket count")
-
-
 def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apriori",
-                      max_len: int | None = None, min_baskets: int = 20,
-                      max_rows: int | None = None) -> DataFrame:
+                      max_len: int | None = None, min_baskets: int = 20) -> DataFrame:
     """Frequent item sets of every segment with at least ``min_baskets`` baskets.
 
     The baskets are materialised once, since both miners read them several
@@ -88,13 +66,11 @@ def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apri
     spark = baskets.sparkSession
     kept = materialize(baskets.select(SEGMENT, CUSTOMER, ITEMS))
     rows = segment_thresholds(kept, min_support, min_baskets).collect()
-    if max_len is None:
-        check_threshold(rows, min_support)
     limits = spark.createDataFrame(
         [(r[SEGMENT], r["n"], r["min_count"]) for r in rows],
         "segment_code bigint, n bigint, min_count bigint")
     if algorithm == "apriori":
-        sets = apriori(kept, limits, max_len=max_len, max_rows=max_rows)
+        sets = apriori(kept, limits, max_len=max_len)
     elif algorithm == "fpgrowth":
         sets = fpgrowth(kept, limits)
         if max_len is not None:
@@ -114,7 +90,7 @@ def _with_support(sets: DataFrame) -> DataFrame:
 
 
 def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None,
-            prune: bool = True, max_rows: int | None = None) -> DataFrame:
+            prune: bool = True) -> DataFrame:
     """Level-wise mining with candidate generation and subset pruning.
 
     Level ``k`` keeps, for every basket, the frequent ``k``-sets it contains
@@ -124,9 +100,7 @@ def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None
     counted with a map-side combined aggregate and held to the segment's
     minimum count.  The loop stops at the first empty level or at ``max_len``.
     Each level's contained sets are materialised, which keeps the plan from
-    growing with the number of levels.  With ``max_rows`` a level whose
-    (basket, candidate) rows exceed the budget raises ``ExplosiveThreshold``
-    instead of running on.
+    growing with the number of levels.
     """
     limits = F.broadcast(limits)
     items = basket_items(baskets).join(limits.select(SEGMENT), SEGMENT, "left_semi")
@@ -161,12 +135,6 @@ def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None
                                [SEGMENT, ITEMS], "left_semi")
         # grown rows are read twice (counted, then filtered to the frequent sets)
         grown = materialize(grown)
-        if max_rows is not None:
-            rows = grown.count()
-            if rows > max_rows:
-                raise ExplosiveThreshold(
-                    f"level {k} holds {rows} (basket, candidate) rows, over the budget of "
-                    f"{max_rows}; raise the support or the minimum basket count")
         level = (
             grown.groupBy(SEGMENT, ITEMS).agg(F.count(F.lit(1)).alias("freq"))
             .join(limits, SEGMENT).where(F.col("freq") >= F.col("min_count"))
@@ -224,7 +192,7 @@ def _candidates(previous: DataFrame, k: int) -> DataFrame:
     return joined.join(missing, [SEGMENT, ITEMS], "left_anti")
 
 
-def fpgrowth(baskets: DataFrame, limits: DataFrame, *, batch_ratio: float = 4.0,
+def fpgrowth(baskets: DataFrame, limits: DataFrame, *, batch_ratio: float = 1.2,
              parallel: int = 4) -> DataFrame:
     """MLlib FP-Growth over segment-tagged items, batching similar segments.
 

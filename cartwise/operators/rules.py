@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from cartwise.functions.columns import at_least
 from cartwise.operators.baskets import ITEMS, SEGMENT
 
-MAX_SPLIT_ITEMS = 20
-
 
 def _ratio(num: Column, den: Column) -> Column:
     return num.cast("double") / den.cast("double")
@@ -63,21 +61,15 @@ def confidence_rules(itemsets: DataFrame, min_confidence) -> DataFrame:
     )
 
 
-def split_rules(itemsets: DataFrame, min_lift=None, min_confidence=None,
-                max_items: int = MAX_SPLIT_ITEMS) -> DataFrame:
+def split_rules(itemsets: DataFrame, min_lift=None, min_confidence=None) -> DataFrame:
     """Rules from every split ``X => Y`` of every frequent set of 2+ items.
 
-    A set of ``k`` items has ``2^k - 2`` splits, enumerated as bit masks; sets
-    above ``max_items`` items raise instead of producing an unbounded output.
+    A set of ``k`` items has ``2^k - 2`` splits, enumerated as bit masks.
     ``min_lift`` keeps ``n * f(XY) >= min_lift * f(X) * f(Y)`` and
     ``min_confidence`` keeps ``f(XY) >= min_confidence * f(X)``, both exact.
     """
     sets = itemsets.select(SEGMENT, ITEMS, "freq", "n")
     multi = sets.where(F.size(ITEMS) >= 2)
-    largest = multi.agg(F.max(F.size(ITEMS))).first()[0]
-    if largest is not None and largest > max_items:
-        raise ValueError(f"a frequent set has {largest} items; all-splits rules refuse more "
-                         f"than {max_items}")
     masks = multi.select(
         SEGMENT, ITEMS, "freq", "n",
         F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size(ITEMS)).cast("long") - 2)).alias("mask"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,5 +41,11 @@ def store_root(spark: SparkSession, data_dir: str, name: str = "models") -> str:
     """
     base = spark.conf.get("spark.cartwise.store.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     tag = os.path.basename(os.path.normpath(data_dir))
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:8]
     return f"{base.rstrip('/')}/cartwise/{tag}-{digest}/{name}"
+
+
+def run_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A new folder below ``store_root`` for one run, so that no run overwrites what another's readers need."""
+    return f"{store_root(spark, data_dir, name)}/{uuid.uuid4().hex}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.columns import as_integer
 from cartwise.operators import prepare as P
 from cartwise.operators.materialize import materialize
-from cartwise.plans.common import store_root, tables
+from cartwise.plans.common import run_root, tables
 from cartwise.sources import delimited
 from cartwise.sources.tables import SCHEMAS, read_table
 
@@ -43,23 +43,16 @@ def distinct_customers_by_country(spark: SparkSession, data_dir: str) -> DataFra
     return lines.groupBy("country").agg(F.countDistinct("customer_id").alias("customers"))
 
 
-def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str,
-                                         exact_below: int = 400) -> DataFrame:
-    """Distinct customers per country from a HyperLogLog++ sketch (2% error).
+def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
+    """Distinct customers per country from theta sketches.
 
-    Sketches merge map-side, so no (country, customer) pairs are shuffled.
-    Countries whose estimate is small are recounted exactly from their own
-    lines only, which makes every country with at most a few hundred
-    customers exact while the large countries stay sketched.
+    Sketches merge map-side, so no (country, customer) pairs are shuffled.  One
+    keeps up to ``2 ** log_size`` hashed customers: fewer are counted exactly,
+    more with a standard error of about ``2 ** (-log_size / 2)`` (0.8%).
     """
     lines = P.with_customer(_export(spark, data_dir)).select("country", "customer_id")
-    sketched = lines.groupBy("country").agg(
-        F.approx_count_distinct("customer_id", 0.02).alias("estimate"))
-    small = sketched.where(F.col("estimate") <= exact_below).select("country")
-    exact = (lines.join(F.broadcast(small), "country", "left_semi")
-             .groupBy("country").agg(F.countDistinct("customer_id").alias("exact")))
-    return sketched.join(exact, "country", "left").select(
-        "country", F.coalesce("exact", "estimate").cast("long").alias("customers"))
+    sketch = F.theta_sketch_agg(F.col("customer_id").cast("long"), log_size)
+    return lines.groupBy("country").agg(F.theta_sketch_estimate(sketch).cast("long").alias("customers"))
 
 
 def first_seen_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,9 +194,9 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export with its declared schema, quarantine invalid lines, keep valid ones."""
     valid, quarantined = ingest(read_table(spark, data_dir, "export_lines", strict=True))
-    root = store_root(spark, data_dir, "ingested_export")
-    quarantined.write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
-    valid.write.mode("overwrite").parquet(os.path.join(root, "lines"))
+    root = run_root(spark, data_dir, "ingested_export")
+    quarantined.write.parquet(os.path.join(root, "quarantine"))
+    valid.write.parquet(os.path.join(root, "lines"))
     return spark.read.parquet(os.path.join(root, "lines"))
 
 
@@ -213,7 +206,7 @@ def prepare_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the fact table read back from its written copy.
     """
     star = star_from_export(spark, data_dir)
-    root = store_root(spark, data_dir, "prepared_star")
+    root = run_root(spark, data_dir, "prepared_star")
     facts = star["purchase_facts"].drop(*POSITION)
     delimited.write_tables(root, {**star, "purchase_facts": facts})
     return delimited.read_table(spark, root, "purchase_facts", SCHEMAS["purchase_facts"])
@@ -267,7 +260,7 @@ def validate_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_star_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four star tables as ';' delimited text and read the facts back."""
-    root = store_root(spark, data_dir, "star_delimited")
+    root = run_root(spark, data_dir, "star_delimited")
     star = dict(zip(("purchase_facts", "products", "shoppers", "shopper_groups"),
                     tables(spark, data_dir, "purchase_facts", "products", "shoppers", "shopper_groups")))
     delimited.write_tables(root, star, verify=True)

@@ -23,11 +23,14 @@ BATCH = "batch_id"
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files of one table of ``data_dir`` with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the files of one table of ``data_dir``, a file or a folder of files, with its declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    path = f"{data_dir}/{name}.parquet"
+    if all(file.rstrip("/").endswith(f"/{name}.parquet") for file in spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def batch_path(root: str, batch_id: int) -> str:

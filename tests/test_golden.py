@@ -51,10 +51,11 @@ def test_small_segments_are_not_mined(spark):
     assert I.frequent_itemsets(df, "0.2", min_baskets=20).count() == 0
 
 
-def test_minimum_count_of_one_on_a_large_basket_is_refused(spark):
-    df = basket_frame(spark, [[f"i{k}" for k in range(30)]] + [["x"]] * 20)
-    with pytest.raises(I.ExplosiveThreshold):
-        I.frequent_itemsets(df, "0.01", min_baskets=20)
+@pytest.mark.parametrize("algorithm", ALGORITHMS)
+def test_minimum_count_of_one_keeps_every_subset(spark, algorithm):
+    df = basket_frame(spark, [["a", "b", "c", "d"]] + [["x"]] * 20)
+    found = as_sets(I.frequent_itemsets(df, "0.01", algorithm=algorithm, min_baskets=20))
+    assert len(found) == 2 ** 4 - 1 + 1 and found[("a", "b", "c", "d")] == 1
 
 
 EXPECTED_SPLITS = {

@@ -29,7 +29,7 @@ def fit_and_save(spark, root, rows):
     sizes = b.groupBy("segment_code").agg(F.count(F.lit(1)).alias("n")).withColumn("min_count", F.lit(1))
     run = M.new_run_id()
     catalog = M.catalog_rows(sizes, groups, sets, rules, "0.5", "0.5", 1, run)
-    M.save_models(root, sets.select(*M.ITEMSET_COLUMNS, F.lit(run).alias("run_id")),
+    M.save_models(root, run, sets.select(*M.ITEMSET_COLUMNS, F.lit(run).alias("run_id")),
                   rules.select(*M.RULE_COLUMNS, F.lit(run).alias("run_id")), catalog)
 
 
@@ -49,6 +49,21 @@ def test_retraining_one_segment_keeps_the_others_and_drops_stale_rules(spark):
     assert not [r for r in after if r[0] == 2]
 
 
+def test_results_stay_readable_while_another_run_saves(spark):
+    root = tempfile.mkdtemp(prefix="models-")
+    rows = [(1, i, ["a", "b"]) for i in range(4)]
+    fit_and_save(spark, root, rows)
+    held = M.load_models(spark, root)
+    fit_and_save(spark, root, rows)
+    assert rule_set(held) == rule_set(M.load_models(spark, root)) != set()
+
+
+def test_models_without_rules_load_as_no_rows(spark):
+    root = tempfile.mkdtemp(prefix="models-")
+    fit_and_save(spark, root, [(1, i, [f"z{i}"]) for i in range(4)])
+    assert M.load_models(spark, root).count() == 0
+
+
 def test_missing_model_raises_unless_skipped(spark):
     root = tempfile.mkdtemp(prefix="models-")
     fit_and_save(spark, root, [(1, i, ["a", "b"]) for i in range(4)])
@@ -59,7 +74,8 @@ def test_missing_model_raises_unless_skipped(spark):
 
 def test_delimited_round_trip_keeps_nulls_empty_text_and_doubles(spark):
     # made-up values with separators, quotes and line breaks inside text
-    rows = [(1, "a;b", 0.1 + 0.2), (2, "", 1e-300), (3, None, -0.0), (4, 'say "hi"\nbye', 12345.6789)]
+    rows = [(1, "a;b", 0.1 + 0.2), (2, "", 1e-300), (3, None, -0.0), (4, 'say "hi"\nbye', 12345.6789),
+            (5, "  spaces at both ends ", 1.0)]
     df = spark.createDataFrame(rows, "id bigint, text string, x double")
     path = os.path.join(tempfile.mkdtemp(prefix="delim-"), "t")
     delimited.write_tables(os.path.dirname(path), {"t": df}, verify=True)
