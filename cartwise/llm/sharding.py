@@ -46,18 +46,18 @@ def communication_matrix(partitions: list[int], shards: list[int], seed: int) ->
     return matrix
 
 
-def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 11) -> DataFrame:
+def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 11, key: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (place in the shard, from 0 without gaps) to each row of ``docs``.
 
     Shard sizes differ by one row at most, and every order of the rows is equally likely over the seeds.
-    A row's key is its ``doc_id`` and ``text``; nulls, empty texts and repeated rows are rows like any
+    The columns of ``key`` tell rows apart; nulls, empty texts and repeated rows are rows like any
     other, and equal rows may swap places between runs. Columns named like an added one are replaced.
     The driver only sees one row count for each ``PART_ROWS`` rows.
     """
     spark = docs.sparkSession
     docs = docs.drop(*(c for c in docs.columns if c.lower() in ("shard", "slot")))
     parts = max(1, -(-docs.count() // PART_ROWS))
-    keyed = docs.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn("part", F.pmod("draw", F.lit(parts)))
+    keyed = docs.withColumn("draw", F.xxhash64(F.lit(seed), *key)).withColumn("part", F.pmod("draw", F.lit(parts)))
     rows = {r["part"]: r["count"] for r in keyed.groupBy("part").count().collect()}
     total = sum(rows.values())
     sizes = [total // shards + (k < total % shards) for k in range(shards)]
@@ -65,21 +65,22 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 11) -> DataFra
     bounds = json.dumps([{"part": p, "bounds": np.cumsum(sent).tolist()} for p, sent in enumerate(matrix)])
     sends = spark.range(1).select(F.inline(F.from_json(F.lit(bounds), "array<struct<part: long, bounds: array<long>>>")))
 
-    place = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("draw", F.lit(1)), "doc_id"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("draw", F.lit(1)), *key))
     dealt = keyed.withColumn("place", place).join(F.broadcast(sends), "part").withColumn(
         "shard", F.size(F.filter("bounds", lambda b: b < F.col("place")))).withColumn(
         "again", F.xxhash64("draw", F.lit(2))).withColumn("piece", F.pmod("again", F.lit(-(-parts // shards))))
     before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     pieces = dealt.groupBy("shard", "piece").count().select(
         "shard", "piece", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("passed"))
-    slot = F.col("passed") + F.row_number().over(Window.partitionBy("shard", "piece").orderBy("again", "doc_id")) - 1
+    slot = F.col("passed") + F.row_number().over(Window.partitionBy("shard", "piece").orderBy("again", *key)) - 1
     return dealt.join(pieces, ["shard", "piece"]).withColumn("slot", slot).select(*docs.columns, "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard and slot of every document in a shuffle into 24 shards."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return shuffle_into_shards(docs, 24).select(
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"), "shard",
-        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return shuffle_into_shards(docs, 24, key=("doc_id", "text_crc32")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
