@@ -63,6 +63,7 @@ JOBS = {
     "first_seen_country_codes": prepare.first_seen_country_codes,
     "block_segments": prepare.block_segments,
     "segment_override": prepare.segment_override,
+    "shared_segment_codes": prepare.shared_segment_codes,
     "customer_dimension": prepare.customer_dimension,
     "item_dimension": prepare.item_dimension,
     "region_population": prepare.region_population,

@@ -139,18 +139,10 @@ def basket_flags(lines: DataFrame) -> DataFrame:
     )
 
 
-def basket_matrix(lines: DataFrame, segment: int, items: list[str] | None = None) -> DataFrame:
-    """Wide 0/1 matrix of one segment's net baskets, one column per item.
-
-    Spark limits the number of discovered pivot values, so pass ``items`` for
-    segments with many distinct items.
-    """
+def basket_matrix(lines: DataFrame, segment: int, items: list[str]) -> DataFrame:
+    """Wide 0/1 matrix of one segment's net baskets, one column for each of ``items``."""
     net = net_quantity(lines.where(F.col(SEGMENT) == F.lit(segment)))
-    grouped = net.groupBy(CUSTOMER)
-    pivoted = (grouped.pivot(ITEM, items) if items is not None else grouped.pivot(ITEM)).agg(
-        F.max(presence_flag(F.col("net_quantity")))
-    )
-    return pivoted.na.fill(0)
+    return net.groupBy(CUSTOMER).pivot(ITEM, items).agg(F.max(presence_flag(F.col("net_quantity")))).na.fill(0)
 
 
 def basket_sizes(baskets: DataFrame) -> DataFrame:

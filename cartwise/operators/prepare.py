@@ -50,10 +50,26 @@ def standardize(lines: DataFrame) -> DataFrame:
     )
 
 
-def first_seen_country_codes(lines: DataFrame) -> DataFrame:
-    """Countries numbered 0, 1, ... by their first line in export order."""
+def with_line_ids(lines: DataFrame, start: int = 0) -> DataFrame:
+    """Lines that carry a customer, each with its own ``line_id`` from ``start`` on.
+
+    The id is the line's place in the files read, so it needs neither a sort
+    nor a shuffle, and a task that runs again gives the same ids.
+    """
+    return with_customer(lines).withColumn("line_id", F.monotonically_increasing_id() + F.lit(start))
+
+
+def first_seen_country_codes(lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Countries numbered 0, 1, ... by their first line in export order.
+
+    Given the ``known`` codes of earlier exports, only other countries are
+    returned, numbered from the next free code on.
+    """
     firsts = with_customer(lines).groupBy("country").agg(F.min(position()).alias("first"))
-    coded = with_ordinal(firsts, [F.col("first")], "country_code", partitions=1)
+    if known is None:
+        coded = with_ordinal(firsts, [F.col("first")], "country_code", partitions=1)
+    else:
+        coded = _new_ids(known, "country_code", firsts.join(known, "country", "left_anti"), [F.col("first")])
     return coded.select(
         "country", "country_code",
         F.col("first.export_file").alias("first_row_file"),
@@ -81,12 +97,13 @@ def block_case(ordinal: Column, blocks: Sequence[tuple[int, int, int]]) -> Colum
 
 def block_segments(lines: DataFrame,
                    blocks: Sequence[tuple[int, int, int]] = MAIN_COUNTRY_BLOCKS,
-                   country: str | None = None) -> DataFrame:
+                   country: str | None = None, known: DataFrame | None = None) -> DataFrame:
     """Main-country customers numbered by first line, with their block code.
 
     The main country is ``country`` when given, else the one with the most
     lines.  Customers numbered beyond the last block get no row, so their
-    lines keep their country's code.
+    lines keep their country's code.  Given the ``known`` blocks of earlier
+    exports, only other customers are returned, numbered after those.
     """
     if country is None:
         main = main_country(lines)
@@ -95,7 +112,10 @@ def block_segments(lines: DataFrame,
     local = with_customer(lines).join(F.broadcast(main), "country", "left_semi")
     firsts = local.groupBy(as_integer(F.col("customer_id")).alias("customer_code")).agg(
         F.min(position()).alias("first"))
-    numbered = with_ordinal(firsts, [F.col("first")], "ordinal")
+    if known is None:
+        numbered = with_ordinal(firsts, [F.col("first")], "ordinal")
+    else:
+        numbered = _new_ids(known, "ordinal", firsts.join(known, "customer_code", "left_anti"), [F.col("first")])
     return (
         numbered.select("customer_code", "ordinal", block_case(F.col("ordinal"), blocks).alias("block_code"))
         .where(F.col("block_code").isNotNull())
@@ -112,7 +132,6 @@ def segment_override(lines: DataFrame, codes: DataFrame | None = None,
     """
     codes = codes if codes is not None else first_seen_country_codes(lines)
     blocks = blocks if blocks is not None else block_segments(lines)
-    check_block_codes(codes, blocks)
     base = with_customer(lines).withColumn("customer_code", as_integer(F.col("customer_id")))
     return (
         base.join(codes.select("country", "country_code"), "country", "left")
@@ -122,24 +141,18 @@ def segment_override(lines: DataFrame, codes: DataFrame | None = None,
     )
 
 
-class SegmentCodeCollision(ValueError):
-    """A country code equals the code of a customer block of another country."""
-
-
-def check_block_codes(codes: DataFrame, blocks: DataFrame) -> None:
-    """Refuse country codes that coincide with block codes.
+def shared_segment_codes(codes: DataFrame, blocks: DataFrame, country: DataFrame) -> DataFrame:
+    """Segment codes that a country shares with a customer block of the main ``country``.
 
-    Blocks split the main country, whose code is 0, so block code 0 is meant
-    to keep that code; any other block code equal to a country's code would
-    merge two unrelated segments (with 41 countries, code 40 would).  Only
-    the countries that collide (one small row each) reach the driver.
+    With 41 countries the last one gets code 40, which is also a block's code,
+    so that one segment holds the customers of both.  The block that keeps the
+    main country's own code is no such case.
     """
-    taken = blocks.where(F.col("block_code") != 0).select(F.col("block_code").alias("country_code")).distinct()
-    clash = codes.join(taken, "country_code", "left_semi").select("country", "country_code").collect()
-    if clash:
-        raise SegmentCodeCollision(
-            "country codes collide with block codes: "
-            + ", ".join(f"{r['country']} = {r['country_code']}" for r in clash))
+    taken = blocks.groupBy(F.col("block_code").alias("country_code")).agg(
+        F.count(F.lit(1)).alias("block_customers"))
+    others = codes.join(F.broadcast(country), "country", "left_anti")
+    return others.join(taken, "country_code").select(
+        F.col("country_code").alias("segment_code"), "country", "block_customers")
 
 
 def name_list(names: DataFrame) -> DataFrame:
@@ -205,10 +218,12 @@ def segment_dimension(segmented: DataFrame, regions: DataFrame) -> DataFrame:
 
 def fact_table(segmented: DataFrame, customers: DataFrame, items: DataFrame,
                segments: DataFrame) -> DataFrame:
-    """Fact lines with surrogate ids, day and rounded money; one row per input line."""
-    numbered = with_ordinal(segmented.drop("customer_id"), [position()], "line_id")
+    """Fact lines with surrogate ids, day and rounded money; one row per input line.
+
+    ``segmented`` carries the ``line_id`` of ``with_line_ids``.
+    """
     return (
-        numbered.join(customers.select("customer_code", "customer_id"), "customer_code", "left")
+        segmented.drop("customer_id").join(customers.select("customer_code", "customer_id"), "customer_code", "left")
         .join(items.select(F.col("item_code").alias("stock_code"), "item_id"), "stock_code", "left")
         .join(segments.select("segment_code", "segment_id"), "segment_code", "left")
         .select(
@@ -264,7 +279,8 @@ def merge_star(star: dict[str, DataFrame], segmented: DataFrame, names: DataFram
     get ids after the current largest one, in the same orders as a full
     build (first line in segment order, item code, segment code).  Fact lines
     are identified by their source position, so lines already in the fact
-    table, and copies within the batch, are appended only once.
+    table, and copies within the batch, are appended only once.  ``segmented``
+    carries line ids above those of the fact table.
     """
     facts, shoppers, products, groups = (star["purchase_facts"], star["shoppers"],
                                          star["products"], star["shopper_groups"])
@@ -294,18 +310,6 @@ def merge_star(star: dict[str, DataFrame], segmented: DataFrame, names: DataFram
     all_customers = shoppers.unionByName(new_customers)
     all_items = products.unionByName(new_items)
     all_groups = groups.unionByName(new_groups)
-    new_facts = _new_ids(facts, "line_id", lines.drop("customer_id"), [position()])
-    appended = (
-        new_facts.join(all_customers.select("customer_code", "customer_id"), "customer_code", "left")
-        .join(all_items.select(F.col("item_code").alias("stock_code"), "item_id"), "stock_code", "left")
-        .join(all_groups.select("segment_code", "segment_id"), "segment_code", "left")
-        .select(
-            "line_id", "invoice", "item_id", "customer_id", "segment_id",
-            purchase_day(F.col("invoice_date")).alias("purchase_date"), "quantity",
-            round_money(F.col("price")).alias("unit_price"),
-            round_money(F.col("price") * F.col("quantity")).alias("line_total"),
-            *POSITION,
-        )
-    )
+    appended = fact_table(lines, all_customers, all_items, all_groups)
     return {"purchase_facts": facts.unionByName(appended), "shoppers": all_customers,
             "products": all_items, "shopper_groups": all_groups}

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import at_least
 from cartwise.operators.baskets import ITEMS, SEGMENT
+from cartwise.operators.ordinals import with_ordinal
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -114,6 +115,10 @@ def lift_effect() -> Column:
     return F.when(lhs > rhs, "raises").when(lhs == rhs, "none").otherwise("lowers")
 
 
+def _by_strength() -> list[Column]:
+    return [F.col("confidence").desc(), F.col("lift").desc(), F.col("antecedent").asc(), F.col("consequent").asc()]
+
+
 def rank_rules(rules: DataFrame) -> DataFrame:
     """Number each segment's rules 1, 2, ... by confidence then lift, descending.
 
@@ -121,10 +126,20 @@ def rank_rules(rules: DataFrame) -> DataFrame:
     dense and unique.  Confidence and lift are correctly rounded quotients of
     integer counts: two different quotients of counts below 2^26 never round
     to the same double, and equal quotients always do, so ordering the doubles
-    orders the exact ratios.  The window is partitioned by segment.
+    orders the exact ratios.  All rules are numbered over ranges of the sort
+    order and each segment's first number is taken off, so that the rules of a
+    large segment are sorted by many tasks.
     """
-    w = Window.partitionBy(SEGMENT).orderBy(
-        F.col("confidence").desc(), F.col("lift").desc(),
-        F.col("antecedent").asc(), F.col("consequent").asc(),
+    numbered = with_ordinal(rules, [F.col(SEGMENT), *_by_strength()], "_place")
+    starts = numbered.groupBy(SEGMENT).agg(F.min("_place").alias("_start"))
+    return (
+        numbered.join(starts, SEGMENT)
+        .withColumn("rank", F.col("_place") - F.col("_start") + 1)
+        .drop("_place", "_start")
     )
-    return rules.withColumn("rank", F.row_number().over(w).cast("long"))
+
+
+def top_rules(rules: DataFrame, top: int) -> DataFrame:
+    """The ``top`` first rules of each segment with their ``rank``; Spark cuts them before the shuffle."""
+    w = Window.partitionBy(SEGMENT).orderBy(*_by_strength())
+    return rules.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= top)

@@ -9,6 +9,7 @@ from cartwise.functions.columns import at_least
 from cartwise.operators import baskets as B
 from cartwise.operators import itemsets as I
 from cartwise.operators import rules as R
+from cartwise.operators.materialize import materialize
 from cartwise.plans.common import (CHOSEN_SEGMENTS, MIN_BASKETS, MIN_CONFIDENCE, MIN_SUPPORT,
                                    code_lines, tables)
 
@@ -96,7 +97,7 @@ def rank_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_top_rules(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each segment's ten strongest rules with item descriptions, for review."""
     products, groups = tables(spark, data_dir, "products", "shopper_groups")
-    ranked = R.rank_rules(segment_rules(spark, data_dir)).where(F.col("rank") <= top)
+    ranked = R.top_rules(segment_rules(spark, data_dir), top)
     names = products.select(F.col("item_code").alias("code"), "item_name")
     parts = ranked.select(SEGMENT, "rank", F.posexplode("antecedent").alias("pos", "code"))
     labelled = (
@@ -131,42 +132,29 @@ def apriori_description_rules(spark: SparkSession, data_dir: str, min_support=MI
     return R.split_rules(sets, min_lift=min_lift).select(*SPLIT_COLUMNS)
 
 
-def prototype_rules(spark: SparkSession, data_dir: str, min_support="0.01",
-                    min_confidence="0.4") -> tuple[DataFrame, DataFrame]:
-    """Item sets and confidence rules of line baskets keyed by description."""
-    sets = I.frequent_itemsets(name_baskets(spark, data_dir, "line"), min_support,
-                               algorithm="fpgrowth", min_baskets=MIN_BASKETS)
-    return sets, R.confidence_rules(sets, min_confidence)
-
-
 def approx_frequent_items(spark: SparkSession, data_dir: str, min_support=MIN_SUPPORT,
-                          sample_baskets: int = 50_000, seed: int = 17) -> DataFrame:
-    """Frequent single items per segment estimated from a sample of baskets.
-
-    Each segment keeps a deterministic hash sample of about
-    ``sample_baskets`` baskets, chosen per customer while the lines are
-    scanned, so only sampled lines are shuffled.  With that many baskets the
-    standard error of a support near 0.2 is below 0.002, so an estimate is
-    within 0.01 of the truth with overwhelming probability; segments no
-    larger than the sample are counted exactly.
+                          log_size: int = 16) -> DataFrame:
+    """Frequent single items per segment from theta sketches of their customers.
+
+    One pass over the lines makes a sketch per item; those of a segment merge
+    into the sketch of all its baskets.  A sketch keeps up to ``2 ** log_size``
+    hashed customers: smaller segments are counted exactly, and the support of
+    an item in a larger one has a standard error below
+    ``2 ** (-log_size / 2) / 2`` (0.002).
     """
     lines = code_lines(spark, data_dir, purchases_only=True)
-    sizes = lines.groupBy(SEGMENT).agg(F.approx_count_distinct(B.CUSTOMER, 0.01).alias("approx"))
-    rate = F.least(F.lit(1.0), F.lit(float(sample_baskets)) / F.col("approx"))
-    bucket = (F.abs(F.xxhash64(SEGMENT, B.CUSTOMER, F.lit(seed))) % F.lit(1_000_000)).cast("double")
-    sampled = (
-        lines.join(F.broadcast(sizes), SEGMENT)
-        .where((F.col("approx") <= F.lit(sample_baskets)) | (bucket < rate * F.lit(1_000_000.0)))
-        .select(SEGMENT, B.CUSTOMER, B.ITEM)
-    )
-    items = sampled.distinct()
-    counts = items.groupBy(SEGMENT, B.ITEM).agg(F.count(F.lit(1)).alias("baskets"))
-    totals = sampled.groupBy(SEGMENT).agg(F.countDistinct(B.CUSTOMER).alias("n"))
+    items = materialize(lines.groupBy(SEGMENT, B.ITEM).agg(
+        F.theta_sketch_agg(B.CUSTOMER, log_size).alias("buyers")))
+    everyone = items.groupBy(SEGMENT).agg(F.theta_union_agg("buyers", log_size).alias("everyone")).withColumn(
+        "n", F.theta_sketch_estimate("everyone"))
+    # the intersection has the hashes of the item's buyers among those kept for the segment
+    baskets = F.theta_sketch_estimate(F.theta_intersection("buyers", "everyone"))
+    may_be = F.theta_sketch_estimate("buyers") >= F.col("n") * F.lit(float(min_support) / 2)
     return (
-        counts.join(F.broadcast(totals), SEGMENT)
+        items.join(everyone, SEGMENT).where(may_be)
+        .select(SEGMENT, F.col(B.ITEM).alias("item_code"), baskets.alias("baskets"), "n")
         .where(at_least(F.col("baskets"), min_support, F.col("n")))
-        .select(SEGMENT, F.col(B.ITEM).alias("item_code"),
-                (F.col("baskets") / F.col("n")).alias("support"))
+        .select(SEGMENT, "item_code", (F.col("baskets") / F.col("n")).alias("support"))
     )
 
 

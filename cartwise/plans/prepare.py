@@ -71,6 +71,12 @@ def segment_override(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.select(*POSITION, "customer_code", "country", "segment_code")
 
 
+def shared_segment_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment codes given both to a country and to a customer block, to be settled before training."""
+    lines = _export(spark, data_dir)
+    return P.shared_segment_codes(P.first_seen_country_codes(lines), P.block_segments(lines), P.main_country(lines))
+
+
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers numbered by first line in segment order, named by list position."""
     names = read_table(spark, data_dir, "first_names")
@@ -110,7 +116,7 @@ def star_from_export(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     lines = _export(spark, data_dir)
     names = read_table(spark, data_dir, "first_names")
     cities = read_table(spark, data_dir, "world_cities")
-    segmented = P.segment_override(lines)
+    segmented = P.segment_override(P.with_line_ids(lines), P.first_seen_country_codes(lines), P.block_segments(lines))
     customers = P.customer_dimension(segmented, names)
     items = P.item_dimension(lines)
     segments = P.segment_dimension(segmented, P.top_regions(cities, _main_country_name(spark, data_dir)))
@@ -123,21 +129,28 @@ def merge_export_into_star(spark: SparkSession, data_dir: str, split_month: str
     """Build the star schema from the export files before ``split_month``, then merge the rest.
 
     The export files are named by the month they cover; the earlier files
-    form the existing star tables and the later files the new batch.  Codes
-    and blocks come from the whole export, which leaves those of earlier
-    lines unchanged because their first lines are in the earlier files.
-    Returns the merged fact table; rerunning the merge appends nothing.
+    form the existing star tables and the later files the new batch.  Country
+    codes and customer blocks of the earlier files stay; the batch only adds
+    to them.  Returns the merged fact table; merging a batch again appends
+    nothing.
     """
+    return merge_steps(spark, data_dir, split_month)[1]["purchase_facts"]
+
+
+def merge_steps(spark: SparkSession, data_dir: str,
+                split_month: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Star tables, country codes and blocks before and after merging the files from ``split_month`` on."""
     lines = _export(spark, data_dir)
     month = F.regexp_extract(F.col("export_file"), r"export_(\d{6})", 1)
-    earlier = lines.where(month < F.lit(split_month))
+    earlier, later = lines.where(month < F.lit(split_month)), lines.where(month >= F.lit(split_month))
     names = read_table(spark, data_dir, "first_names")
     cities = read_table(spark, data_dir, "world_cities")
     regions = P.top_regions(cities, _main_country_name(spark, data_dir))
-    codes, blocks = P.first_seen_country_codes(lines), P.block_segments(lines)
-    segmented = P.segment_override(lines, codes, blocks)
-    seg_before = segmented.where(month < F.lit(split_month))
+    codes, blocks = P.first_seen_country_codes(earlier), P.block_segments(earlier)
+    seg_before = P.segment_override(P.with_line_ids(earlier), codes, blocks)
     star = {
+        "country_codes": codes,
+        "customer_blocks": blocks,
         "shoppers": P.customer_dimension(seg_before, names),
         "products": P.item_dimension(earlier),
         "shopper_groups": P.segment_dimension(seg_before, regions),
@@ -145,8 +158,18 @@ def merge_export_into_star(spark: SparkSession, data_dir: str, split_month: str
     star["purchase_facts"] = P.fact_table(seg_before, star["shoppers"], star["products"],
                                           star["shopper_groups"])
     star = {k: materialize(v) for k, v in star.items()}
-    merged = P.merge_star(star, segmented.where(month >= F.lit(split_month)), names, regions)
-    return merged["purchase_facts"]
+    return star, merge_batch(star, later, P.main_country(earlier).first()["country"], names, regions)
+
+
+def merge_batch(star: dict[str, DataFrame], batch: DataFrame, country: str, names: DataFrame,
+                regions: DataFrame) -> dict[str, DataFrame]:
+    """Add export lines to star tables, extending the codes and blocks of main country ``country``."""
+    codes, blocks = star["country_codes"], star["customer_blocks"]
+    codes = materialize(codes.unionByName(P.first_seen_country_codes(batch, known=codes)))
+    blocks = materialize(blocks.unionByName(P.block_segments(batch, country=country, known=blocks)))
+    start = (star["purchase_facts"].agg(F.max("line_id")).first()[0] or 0) + 1
+    merged = P.merge_star(star, P.segment_override(P.with_line_ids(batch, start), codes, blocks), names, regions)
+    return {**merged, "country_codes": codes, "customer_blocks": blocks}
 
 
 def build_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,11 +73,12 @@ def line_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_matrix(spark: SparkSession, data_dir: str, segment: int = 22) -> DataFrame:
     """Customer-by-item 0/1 matrix of one segment's net baskets.
 
-    The item columns are the segment's own item codes, found with one
-    distinct query (bounded by the item catalogue) before the pivot.
+    The item columns are the segment's own item codes in order; one distinct
+    query brings their names, one each, to the driver, as columns need names.
     """
     lines = code_lines(spark, data_dir, segments=[segment])
-    return B.basket_matrix(lines, segment)
+    items = sorted(r[ITEM] for r in lines.select(ITEM).distinct().collect())
+    return B.basket_matrix(lines, segment, items)
 
 
 def basket_flags(spark: SparkSession, data_dir: str, segments=CHOSEN_SEGMENTS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Suggestions kept current as purchase lines stream in, against fixed rules.
 
-The rules are mined once from the whole fact table before the stream starts
-and stored.  Each micro-batch stores the recent (segment, customer, item)
+The rules are mined from the whole fact table before the stream first starts,
+and stored; later starts go on with the same rules.  Each micro-batch stores the recent (segment, customer, item)
 purchases it adds, rebuilds the baskets of just the customers it touched from
 the stored purchases, scores them and writes their new rows.  The current
 suggestions of a customer are the row from the latest batch that touched it,
@@ -12,7 +12,9 @@ rewrites its own rows.
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +35,28 @@ def current_rows(rows: DataFrame) -> DataFrame:
     return latest.select(*KEY, "r.items", "r.suggestions")
 
 
+def fixed_rules(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The rules that the stream kept at ``root`` was started with; mined at its first start.
+
+    They are stored before the row that names them, so that a start that was stopped counts as none.
+    """
+    started = os.path.join(root, "started")
+    try:
+        run = spark.read.parquet(started).first()["run"]
+    except AnalysisException:
+        run = uuid.uuid4().hex
+        segment_rules(spark, data_dir, segments=CHOSEN_SEGMENTS).select(
+            SEGMENT, "antecedent", "consequent").write.parquet(os.path.join(root, f"rules-{run}"))
+        spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("overwrite").parquet(started)
+    schema = "segment_code bigint, antecedent array<string>, consequent array<string>"
+    return spark.read.schema(schema).parquet(os.path.join(root, f"rules-{run}"))
+
+
 def stream_score_new_purchases(spark: SparkSession, data_dir: str, since: str = SINCE) -> DataFrame:
     """Stream purchase lines and keep each recent customer's suggestions current."""
     products, groups = tables(spark, data_dir, "products", "shopper_groups")
     root = store_root(spark, data_dir, "score_stream")
-    rules_path = os.path.join(root, "rules")
-    segment_rules(spark, data_dir, segments=CHOSEN_SEGMENTS).select(
-        SEGMENT, "antecedent", "consequent").write.mode("overwrite").parquet(rules_path)
-    rules = spark.read.parquet(rules_path)
+    rules = fixed_rules(spark, data_dir, root)
     pairs_root, rows_root = os.path.join(root, "purchases"), os.path.join(root, "rows")
     chosen = groups.where(F.col(SEGMENT).isin(list(CHOSEN_SEGMENTS)))
     stream = coded_purchases(

@@ -192,8 +192,10 @@ def test_line_and_net_baskets(spark):
     assert net == {(0, 30): ["A", "B"], (1, 20): [], (40, 10): ["B", "C"], (2, 20): ["D"], (1, 40): []}
 
 
-def test_country_codes_colliding_with_block_codes_are_refused(spark, export):
-    # a made-up block code 2 collides with Germany's country code 2
+def test_country_codes_equal_to_block_codes_are_reported(spark, export):
+    # a made-up block code 2 is also Germany's country code
     blocks = P.block_segments(export, ((0, 1, 0), (1, 2, 2)), country="United Kingdom")
-    with pytest.raises(P.SegmentCodeCollision):
-        P.segment_override(export, blocks=blocks)
+    main = spark.createDataFrame([("United Kingdom",)], "country string")
+    shared = P.shared_segment_codes(P.first_seen_country_codes(export), blocks, main).collect()
+    assert [tuple(r) for r in shared] == [(2, "Germany", 1)]
+    assert P.segment_override(export, blocks=blocks).count() == P.with_customer(export).count()

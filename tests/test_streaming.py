@@ -7,6 +7,7 @@ from cartwise.plans.purchases import item_support_by_segment
 from cartwise.sources.tables import read_table
 from cartwise.streaming.ingest import stream_ingest_export
 from cartwise.streaming.item_counts import stream_item_basket_counts
+from cartwise.streaming.scoring import fixed_rules
 
 
 def rows(df):
@@ -25,3 +26,10 @@ def test_stream_item_counts_equal_batch_support(spark, small_dir):
     streamed = stream_item_basket_counts(spark, small_dir).select(
         "segment_code", "item_code", "baskets", "support", "segment_baskets")
     assert rows(streamed) == rows(item_support_by_segment(spark, small_dir))
+
+
+def test_a_scoring_stream_keeps_the_rules_of_its_first_start(spark, small_dir, tmp_path):
+    first = rows(fixed_rules(spark, small_dir, str(tmp_path)))
+    assert first
+    # a later start must not mine: there are no tables in this folder
+    assert rows(fixed_rules(spark, str(tmp_path / "none"), str(tmp_path))) == first

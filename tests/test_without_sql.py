@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.operators import itemsets as I
+from cartwise.operators.materialize import materialize
 from cartwise.plans import mining, prepare, purchases
+from cartwise.sources.tables import read_table
 
 
 def brute_force_itemsets(baskets, num, den, min_baskets=1):
@@ -78,6 +80,16 @@ def test_approx_frequent_items_within_error(spark, small_dir):
         assert abs(estimate - exact[key]) <= 0.01
 
 
+def test_small_sketches_estimate_the_support_of_large_segments(spark, small_dir):
+    exact = {(r["segment_code"], r["item_code"]): r["support"]
+             for r in purchases.item_support_by_segment(spark, small_dir).collect()}
+    # 64 baskets a sketch, so that all but the smallest segments are estimated
+    rows = mining.approx_frequent_items(spark, small_dir, log_size=6).collect()
+    off = [abs(r["support"] - exact[r["segment_code"], r["item_code"]]) for r in rows]
+    assert max(off) > 0
+    assert sum(off) / len(off) < 0.0625
+
+
 def test_basket_size_quantiles_within_rank_error(spark, small_dir):
     items = (purchases.line_baskets(spark, small_dir)
              .select("segment_code", F.size("items").alias("size")).collect())
@@ -129,3 +141,26 @@ def test_merge_keeps_existing_ids_and_appends_each_line_once(spark, small_dir):
     expected = prepare.drop_null_customers(spark, small_dir).select(*prepare.POSITION).distinct().count()
     assert positions == expected
     assert merged.select("line_id").distinct().count() == merged.count()
+
+
+def test_merging_a_batch_leaves_what_was_there_and_a_second_time_adds_nothing(spark, small_dir):
+    before, after = prepare.merge_steps(spark, small_dir, "202407")
+    for name, table in before.items():
+        assert table.exceptAll(after[name].select(*table.columns)).isEmpty(), name
+    for name, key in {"shoppers": "customer_id", "products": "item_id", "shopper_groups": "segment_id",
+                      "country_codes": "country_code", "customer_blocks": "ordinal"}.items():
+        ids = sorted(r[key] for r in after[name].select(key).collect())
+        assert ids == list(range(len(ids))), name
+    star = {name: materialize(table) for name, table in after.items()}
+    lines = read_table(spark, small_dir, "export_lines")
+    names = read_table(spark, small_dir, "first_names")
+    regions = prepare.top_regions(spark, small_dir)
+    country = main_country(lines)
+    again = prepare.merge_batch(star, lines.where("export_file >= 'export_202407'"), country, names, regions)
+    for name, table in star.items():
+        assert again[name].count() == table.count(), name
+
+
+def main_country(lines):
+    counts = Counter(r["country"] for r in lines.where("customer_id IS NOT NULL").select("country").collect())
+    return counts.most_common(1)[0][0]
