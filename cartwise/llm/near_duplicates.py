@@ -8,6 +8,10 @@ Values that two sets share and that stand side by side in the sorted union also
 both sketches. Sets of up to ``SKETCH`` shingles with a similarity of 0.8 always have such a run of three
 values in common (of two, for sets of four or five); for larger sets the odds of having none are under one
 in a million. Smaller sets are only that similar when they are equal.
+
+A list links its members through its first text only. Short texts made from one frame can miss each other
+that way, so sets of up to ``WHOLE`` shingles are sketched whole and get a second look: in lists that still
+hold several components, members are compared with each other in blocks, straight from their sketches.
 """
 
 from __future__ import annotations
@@ -21,6 +25,10 @@ from cartwise.llm.components import checkpointed, connected_components
 from cartwise.llm.text_arrays import Texts, add_columns, mix, windows
 
 SKETCH = 48
+#: Sets of up to this many shingles are kept whole.
+WHOLE = 96
+#: Members of a list that are compared with each other, about.
+BLOCK = 32
 LEAST_SIMILARITY = 0.8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -63,13 +71,14 @@ def _sketches(column: pa.Array, size: int) -> dict[str, np.ndarray | list]:
         "n_shingles": np.diff(first),
         "set_a": (total[first[1:]] - total[first[:-1]]).view(np.int64),
         "set_b": (other[first[1:]] - other[first[:-1]]).view(np.int64),
-        "sketch": [one[:SKETCH].view(np.int64) for one in sets],
+        "sketch": [one[:SKETCH if len(one) > WHOLE else WHOLE].view(np.int64) for one in sets],
     }
 
 
-def _runs(sketch: str, n: str) -> Column:
+def _runs(sketch: str | Column, n: str, longer: tuple[int, ...] = ()) -> Column:
     """Hashes of the runs of neighbouring values that a text is listed under."""
-    lengths = F.expr(f"filter(array(2, 3), r -> ({n} IN (4, 5) AND r = 2) OR ({n} > 4 AND r = 3))")
+    more = "".join(f", {r}" for r in longer)
+    lengths = F.expr(f"filter(array(2, 3{more}), r -> ({n} IN (4, 5) AND r = 2) OR ({n} > 4 AND r BETWEEN 3 AND {n}))")
     return F.flatten(F.transform(lengths, lambda r: F.transform(
         F.sequence(F.lit(1), F.size(sketch) - r + 1), lambda at: F.xxhash64(F.slice(sketch, at, r)))))
 
@@ -94,6 +103,35 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return add_columns(both, compare, "linked boolean").where("linked").select("a", "b")
 
 
+def _second_look(short: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs ``a, b`` of different components among texts whose sketches are whole.
+
+    Longer runs are listed too: they split long lists by what their members share beyond a common frame.
+    Each shingle flips one of 64 bits, so that two texts differ in at least as many shingles as bits; most
+    pairs of a block are ruled out by that before they become rows.
+    """
+    placed = short.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    bits = F.expr("aggregate(sketch, 0L, (bits, v) -> bits ^ shiftleft(1L, CAST(v & 63 AS INT)))")
+    lists = placed.withColumn("bits", bits).select(
+        "doc_id", "component", "n_shingles", "bits", F.explode(_runs("sketch", "n_shingles", (6,))).alias("key"))
+    mixed = lists.groupBy("key").agg(
+        F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    block = F.pmod(F.xxhash64("key", "doc_id"), F.ceil(F.col("members") / BLOCK))
+    blocks = lists.join(mixed, "key").groupBy("key", block.alias("block")).agg(
+        F.collect_list(F.struct("doc_id", "component", "n_shingles", "bits")).alias("texts"))
+    # sets of a and b shingles with a similarity of s differ in (1 - s) / (1 + s) * (a + b) of them
+    may_differ = lambda t: (100 - percent) * (t["n_shingles"] + F.col("one.n_shingles"))
+    pairs = blocks.select("texts", F.explode("texts").alias("one")).select(F.col("one.doc_id").alias("a"), F.explode(F.filter(
+        "texts", lambda t: (t["doc_id"] < F.col("one.doc_id")) & (t["component"] != F.col("one.component")) & (
+            (100 + percent) * F.bit_count(t["bits"].bitwiseXOR(F.col("one.bits"))) <= may_differ(t)))).alias("other"))
+    sets = short.select("doc_id", "n_shingles", "sketch")
+    both = pairs.select("a", F.col("other.doc_id").alias("b")).distinct().join(
+        sets.toDF("a", "n_a", "sketch_a"), "a").join(sets.toDF("b", "n_b", "sketch_b"), "b")
+    shared = F.size(F.array_intersect("sketch_a", "sketch_b"))
+    return both.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = LEAST_SIMILARITY,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows ``doc_id, n_shingles, component_id, kept``, one for each row of ``docs``.
@@ -117,7 +155,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         classes.select(F.col("class_id").alias("doc_id"), *same), ["doc_id", *same], "left_semi",
     ).dropDuplicates(["doc_id", *same])
 
-    lists = leaders.select("doc_id", F.explode(_runs("sketch", "n_shingles")).alias("key"))
+    lists = leaders.select("doc_id", F.explode(_runs(F.slice("sketch", 1, SKETCH), "n_shingles")).alias("key"))
     heads = lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
     pairs = lists.join(heads, "key").where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
     sketches = leaders.select("doc_id", "n_shingles", "sketch")
@@ -126,6 +164,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     links = _similar(pairs, docs, shingle_words, percent)
     joined = members.where("doc_id <> class_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
     components = connected_components(links.union(joined))
+    found = _second_look(leaders.where(F.col("n_shingles").between(4, WHOLE)), components, percent)
+    components = connected_components(found.union(components))
     return sketched.select("doc_id", "n_shingles").join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.coalesce("component", "doc_id") == F.col("doc_id"), F.lit(False)).alias("kept"),
