@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it from there.
+    """Write ``df`` as a table to the session's checkpoint folder and read it from there.
 
-    A session without such a folder gets a temporary one, which only suits a single machine.
+    Unlike ``checkpoint()``, a table is read by the columns that are needed, and joins that use it on both
+    sides shuffle it once. A session without such a folder gets a temporary one, which only suits a single
+    machine.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+    path = f"{context.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -149,11 +149,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     sketched = checkpointed(add_columns(docs, lambda b: _sketches(b.column("text"), shingle_words), schema).drop("text"))
 
     same = ["set_a", "set_b", "n_shingles"]
-    classes = sketched.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    members = sketched.select("doc_id", *same).join(classes, same, "left")
-    leaders = sketched.join(classes, same, "left_semi").join(
-        classes.select(F.col("class_id").alias("doc_id"), *same), ["doc_id", *same], "left_semi",
-    ).dropDuplicates(["doc_id", *same])
+    # equal sets have equal sketches, so any member's will do
+    leaders = sketched.where("n_shingles > 0").groupBy(*same).agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("sketch").alias("sketch")).where("doc_id IS NOT NULL")
+    leaders = checkpointed(leaders)
+    members = sketched.select("doc_id", *same).join(leaders.select(F.col("doc_id").alias("class_id"), *same), same)
 
     lists = leaders.select("doc_id", F.explode(_runs(F.slice("sketch", 1, SKETCH), "n_shingles")).alias("key"))
     heads = lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
