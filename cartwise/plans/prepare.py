@@ -259,25 +259,28 @@ def validate_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = facts.groupBy("line_id").agg(F.count(F.lit(1)).alias("k"))
     copies = facts.groupBy(*content).agg(F.count(F.lit(1)).alias("k"))
     null_cells = sum((F.col(c).isNull().cast("long") for c in fact_cols), F.lit(0))
-
-    def unknown(dim: DataFrame, key: str) -> DataFrame:
-        return facts.select(key).join(dim.select(key), key, "left_anti").agg(F.count(F.lit(1)).alias("v"))
+    dims = {"item": (products, "item_id"), "customer": (shoppers, "customer_id"), "segment": (groups, "segment_id")}
+
+    # one pass over the facts counts rows, null cells and ids that their dimension lacks
+    keyed = facts.select(*(key for _, key in dims.values()), null_cells.alias("null_cells"))
+    for name, (dim, key) in dims.items():
+        keyed = keyed.join(dim.select(key, F.lit(True).alias(f"known_{name}")).distinct(), key, "left")
+    counts = {"fact_rows": F.count(F.lit(1)), "fact_null_cells": F.sum("null_cells")}
+    counts |= {f"fact_unknown_{name}": F.count_if(F.col(f"known_{name}").isNull()) for name in dims}
+    totals = keyed.agg(*(value.alias(name) for name, value in counts.items()))
+    rows = F.array(*(F.struct(F.lit(name).alias("check_name"), F.coalesce(name, F.lit(0)).cast("long").alias("value"))
+                     for name in counts))
 
     parts = [
-        ("fact_rows", facts.agg(F.count(F.lit(1)).alias("v"))),
         ("fact_repeated_line_id", ids.where(F.col("k") > 1).agg(F.sum("k").alias("v"))),
-        ("fact_unknown_item", unknown(products, "item_id")),
-        ("fact_unknown_customer", unknown(shoppers, "customer_id")),
-        ("fact_unknown_segment", unknown(groups, "segment_id")),
-        ("fact_null_cells", facts.agg(F.sum(null_cells).alias("v"))),
         ("fact_repeated_content", copies.where(F.col("k") > 1).agg(F.sum(F.col("k") - 1).alias("v"))),
         ("product_null_name", products.where(F.col("item_name").isNull()).agg(F.count(F.lit(1)).alias("v"))),
         ("shopper_null_name", shoppers.where(F.col("customer_name").isNull()).agg(F.count(F.lit(1)).alias("v"))),
     ]
-    out = None
+    out = totals.select(F.inline(rows))
     for name, df in parts:
         row = df.select(F.lit(name).alias("check_name"), F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("value"))
-        out = row if out is None else out.unionByName(row)
+        out = out.unionByName(row)
     return out
 
 
