@@ -71,7 +71,8 @@ def _sketches(column: pa.Array, size: int) -> dict[str, np.ndarray | list]:
         "n_shingles": np.diff(first),
         "set_a": (total[first[1:]] - total[first[:-1]]).view(np.int64),
         "set_b": (other[first[1:]] - other[first[:-1]]).view(np.int64),
-        "sketch": [one[:SKETCH if len(one) > WHOLE else WHOLE].view(np.int64) for one in sets],
+        # halved, so that Spark's signed numbers keep the order of the hashes
+        "sketch": [(one[:SKETCH if len(one) > WHOLE else WHOLE] >> np.uint64(1)).view(np.int64) for one in sets],
     }
 
 
