@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ BOILERPLATE = (
     "cookie policy", "accept cookies", "uses cookies", "subscribe to our", "sign up for our", "log in to",
     "skip to content", "click here", "read more", "back to top", "javascript is disabled",
 )
+_PHRASE = rf"\b(?:{'|'.join(BOILERPLATE)})\b"
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,8 @@ class LineRules:
     max_exclaimed_share: float = 0.3    # "!" per word
     max_separator_share: float = 0.25   # "|" per word
     min_line_words: int = 3             # shorter lines are not judged by shares
+    min_prose_words: int = 20           # a boilerplate phrase fails any shorter line
+    max_phrase_share: float = 0.1       # of a longer line's word characters, in boilerplate phrases
     max_lost_share: float = 0.5         # of a text's word characters
 
 
@@ -82,12 +86,13 @@ def judge(column: pa.Array, rules: LineRules) -> dict[str, np.ndarray | pa.Array
     bad |= judged & (counts(symbols, lines.starts, lines.ends) > rules.max_symbol_share * line_chars)
     bad |= judged & (counts(data == ord("!"), lines.starts, lines.ends) > rules.max_exclaimed_share * line_words)
     bad |= judged & (counts(data == ord("|"), lines.starts, lines.ends) > rules.max_separator_share * line_words)
-    phrases = "|".join(BOILERPLATE)
-    suspects = pc.match_substring_regex(column.fill_null(""), phrases, ignore_case=True)
+    phrase = re.compile(_PHRASE.encode(), re.IGNORECASE)
+    suspects = pc.match_substring_regex(column.fill_null(""), _PHRASE, ignore_case=True)
     for i in np.flatnonzero(suspects.to_numpy(zero_copy_only=False)):
         for k in range(lines.first[i], lines.first[i + 1]):
-            line = data[lines.starts[k]:lines.ends[k]].tobytes().lower()
-            bad[k] |= any(p.encode() in line for p in BOILERPLATE)
+            found = b"".join(phrase.findall(data[lines.starts[k]:lines.ends[k]].tobytes())).replace(b" ", b"")
+            bad[k] |= bool(found) and (
+                line_words[k] < rules.min_prose_words or len(found) > rules.max_phrase_share * line_chars[k])
 
     per_text = lines.first[:-1], lines.first[1:]
     word_chars = sums(line_chars, *per_text)
@@ -118,8 +123,9 @@ def _without(column: pa.Array, texts: Texts, lines, bad: np.ndarray) -> pa.Array
 def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), text: str = "text") -> DataFrame:
     """Add the metrics, ``kept`` and ``clean_text`` (the text without its failing lines) to each row.
 
-    A line fails if it repeats an earlier line of its text, holds a boilerplate phrase, or has too many
-    symbols, exclamation marks or ``|`` separators. A text is rejected if it has too few words, if too
+    A line fails if it repeats an earlier line of its text, is short and holds a boilerplate phrase, is
+    longer and made of such phrases for too large a part, or has too many symbols, exclamation marks or
+    ``|`` separators. A text is rejected if it has too few words, if too
     many of its words lie in repeated three-word windows, or if the failing lines hold too much of it.
     Null and empty texts have no words and are rejected. Rows never influence each other, so repeated
     rows get equal results. Columns named like an added one are replaced.
