@@ -9,13 +9,16 @@ both sketches. Sets of up to ``SKETCH`` shingles with a similarity of 0.8 always
 values in common (of two, for sets of four or five); for larger sets the odds of having none are under one
 in a million. Smaller sets are only that similar when they are equal.
 
-A list links its members through its first text only. Short texts made from one frame can miss each other
-that way, so sets of up to ``WHOLE`` shingles are sketched whole and get a second look: in lists that still
-hold several components, members are compared with each other in blocks, straight from their sketches.
+A list first links its members through its first text only. Texts made from one frame or from shared clauses
+can miss each other that way, so there is a second look: in lists that still hold several components, every
+member is compared with all those of other components. ``marks`` of 320 bits rule out most of these pairs
+before they become rows. Long lists are cut into blocks, and each two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +30,10 @@ from cartwise.llm.text_arrays import Texts, add_columns, mix, windows
 SKETCH = 48
 #: Sets of up to this many shingles are kept whole.
 WHOLE = 96
-#: Members of a list that are compared with each other, about.
-BLOCK = 32
+#: Members in a block of a long list, about.
+BLOCK = 2048
+#: Pairs that are compared at a time.
+_PAIRS = 1 << 19
 LEAST_SIMILARITY = 0.8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -62,6 +67,22 @@ def _sequence(hashes: np.ndarray) -> int:
     return total
 
 
+def _marks(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Five words of bits for each set; a shingle that two sets do not share changes one bit of each kind at most.
+
+    In the first word every shingle flips one bit. The others hold a bit of the smallest shingle of each of
+    256 parts, so that of large sets, too, similar ones differ in few bits.
+    """
+    n = len(first) - 1
+    owner = np.repeat(np.arange(n), np.diff(first))
+    flips = np.bincount(owner * 64 + (values & np.uint64(63)).astype(np.int64), minlength=64 * n) & 1
+    least = np.zeros(256 * n, np.uint8)
+    part = owner * 256 + (values & np.uint64(255)).astype(np.int64)
+    least[part[::-1]] = (values[::-1] >> np.uint64(8)) & np.uint64(1)  # the smallest is written last
+    bits = np.concatenate((flips.astype(np.uint8).reshape(n, 64), least.reshape(n, 256)), axis=1)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def _sketches(column: pa.Array, size: int) -> dict[str, np.ndarray | list]:
     values, first = shingle_sets(column, size)
     sets = [values[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
@@ -73,13 +94,13 @@ def _sketches(column: pa.Array, size: int) -> dict[str, np.ndarray | list]:
         "set_b": (other[first[1:]] - other[first[:-1]]).view(np.int64),
         # halved, so that Spark's signed numbers keep the order of the hashes
         "sketch": [(one[:SKETCH if len(one) > WHOLE else WHOLE] >> np.uint64(1)).view(np.int64) for one in sets],
+        "marks": list(_marks(values, first)),
     }
 
 
-def _runs(sketch: str | Column, n: str, longer: tuple[int, ...] = ()) -> Column:
+def _runs(sketch: str | Column, n: str) -> Column:
     """Hashes of the runs of neighbouring values that a text is listed under."""
-    more = "".join(f", {r}" for r in longer)
-    lengths = F.expr(f"filter(array(2, 3{more}), r -> ({n} IN (4, 5) AND r = 2) OR ({n} > 4 AND r BETWEEN 3 AND {n}))")
+    lengths = F.expr(f"filter(array(2, 3), r -> ({n} IN (4, 5) AND r = 2) OR ({n} > 4 AND r = 3))")
     return F.flatten(F.transform(lengths, lambda r: F.transform(
         F.sequence(F.lit(1), F.size(sketch) - r + 1), lambda at: F.xxhash64(F.slice(sketch, at, r)))))
 
@@ -104,33 +125,80 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return add_columns(both, compare, "linked boolean").where("linked").select("a", "b")
 
 
-def _second_look(short: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs ``a, b`` of different components among texts whose sketches are whole.
-
-    Longer runs are listed too: they split long lists by what their members share beyond a common frame.
-    Each shingle flips one of 64 bits, so that two texts differ in at least as many shingles as bits; most
-    pairs of a block are ruled out by that before they become rows.
-    """
-    placed = short.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    bits = F.expr("aggregate(sketch, 0L, (bits, v) -> bits ^ shiftleft(1L, CAST(v & 63 AS INT)))")
-    lists = placed.withColumn("bits", bits).select(
-        "doc_id", "component", "n_shingles", "bits", F.explode(_runs("sketch", "n_shingles", (6,))).alias("key"))
+def _close_pairs(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs ``a, b`` of rows with one ``spot`` and different components whose marks allow them to be similar."""
+    spot, component, size = (rows[c].to_numpy() for c in ("spot", "component", "n_shingles"))
+    marks = rows["marks"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 5)
+    ids = rows["doc_id"].combine_chunks()
+    at = np.arange(len(spot))
+    after = np.searchsorted(spot, spot, "right") - at - 1
+    total = np.concatenate(([0], np.cumsum(after)))
+    odds = (100 - percent) / 200
+    most = 256 * odds + 6 * (256 * odds * (1 - odds)) ** 0.5  # six standard errors above what is expected
+    low = 0
+    while low < len(at):
+        high = max(low + 1, int(np.searchsorted(total, total[low] + _PAIRS, "right")) - 1)
+        a = np.repeat(at[low:high], after[low:high])
+        b = a + 1 + np.arange(len(a)) - (total[a] - total[low])
+        low = high
+        fits = (component[a] != component[b]) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
+        a, b = a[fits], b[fits]
+        # sets of a and b shingles with a similarity of s differ in (1 - s) / (1 + s) * (a + b) of them
+        differ = (100 - percent) * (size[a] + size[b]) // (100 + percent)
+        fits = np.bitwise_count(marks[a, 0] ^ marks[b, 0]) <= differ
+        a, b, differ = a[fits], b[fits], differ[fits]
+        fits = np.bitwise_count(marks[a, 1:] ^ marks[b, 1:]).sum(axis=1) <= np.minimum(differ, most)
+        if fits.any():
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[fits])), ids.take(pa.array(b[fits]))], ["a", "b"])
+
+
+def _second_look(leaders: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that share a list and may be similar by their marks."""
+    placed = leaders.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.xxhash64(F.coalesce("component", "doc_id")))
+    lists = placed.select("doc_id", "component", F.explode(_runs(F.slice("sketch", 1, SKETCH), "n_shingles")).alias("key"))
     mixed = lists.groupBy("key").agg(
         F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    block = F.pmod(F.xxhash64("key", "doc_id"), F.ceil(F.col("members") / BLOCK))
-    blocks = lists.join(mixed, "key").groupBy("key", block.alias("block")).agg(
-        F.collect_list(F.struct("doc_id", "component", "n_shingles", "bits")).alias("texts"))
-    # sets of a and b shingles with a similarity of s differ in (1 - s) / (1 + s) * (a + b) of them
-    may_differ = lambda t: (100 - percent) * (t["n_shingles"] + F.col("one.n_shingles"))
-    pairs = blocks.select("texts", F.explode("texts").alias("one")).select(F.col("one.doc_id").alias("a"), F.explode(F.filter(
-        "texts", lambda t: (t["doc_id"] < F.col("one.doc_id")) & (t["component"] != F.col("one.component")) & (
-            (100 + percent) * F.bit_count(t["bits"].bitwiseXOR(F.col("one.bits"))) <= may_differ(t)))).alias("other"))
-    sets = short.select("doc_id", "n_shingles", "sketch")
-    both = pairs.select("a", F.col("other.doc_id").alias("b")).distinct().join(
-        sets.toDF("a", "n_a", "sketch_a"), "a").join(sets.toDF("b", "n_b", "sketch_b"), "b")
+    lists = checkpointed(lists.join(mixed.select("key", "members"), "key"))
+
+    # Members of a long list's largest component are not compared with each other, so their blocks never meet.
+    largest = lists.where(F.col("members") > BLOCK).groupBy("key", "component").count().groupBy("key").agg(
+        F.max_by("component", "count").alias("largest"), F.max("count").alias("n_largest"))
+    spread = lists.join(largest, "key", "left").withColumns({
+        "others": F.ceil((F.col("members") - F.coalesce("n_largest", F.lit(0))) / BLOCK),
+        "blocks": F.ceil(F.coalesce("n_largest", F.lit(0)) / BLOCK)})
+    own = F.expr("IF(component <=> largest, others + pmod(xxhash64(doc_id), blocks), pmod(xxhash64(doc_id), others))")
+    meets = F.expr("""transform(filter(sequence(0L, others + blocks - 1), other -> least(own, other) < others),
+        other -> xxhash64(key, least(own, other), greatest(own, other)))""")
+    spots = spread.withColumn("own", own).select("doc_id", "component", F.explode(meets).alias("spot"))
+    rows = spots.join(leaders.select("doc_id", "n_shingles", "marks"), "doc_id").repartition("spot").sortWithinPartitions("spot")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            spot = rows["spot"].to_numpy()
+            whole = int(np.searchsorted(spot, spot[-1])) if len(spot) else 0  # the last spot may go on
+            yield from _close_pairs(rows.slice(0, whole), percent) if whole else ()
+            rest = rows.slice(whole)
+        if rest is not None and len(rest):
+            yield from _close_pairs(rest, percent)
+
+    ids = leaders.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(compare, f"a {ids}, b {ids}").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _confirmed(pairs: DataFrame, leaders: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The similar ones of ``pairs``: by their sketches if these are whole, else by estimate and then by their texts."""
+    percent = round(100 * similarity)
+    sketches = leaders.select("doc_id", "n_shingles", "sketch")
+    pairs = pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+    whole = F.greatest("n_a", "n_b") <= WHOLE
     shared = F.size(F.array_intersect("sketch_a", "sketch_b"))
-    return both.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+    sure = 100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)
+    pairs = checkpointed(pairs.where(F.when(whole, sure).otherwise(_may_be_similar(similarity))).select("a", "b", whole.alias("whole")))
+    return pairs.where("whole").select("a", "b").union(_similar(pairs.where("NOT whole"), docs, size, percent))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = LEAST_SIMILARITY,
@@ -146,26 +214,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         raise ValueError(f"sketches find similarities of {LEAST_SIMILARITY} and more, not {similarity}")
     percent = round(100 * similarity)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    schema = "n_shingles long, set_a long, set_b long, sketch array<long>"
+    schema = "n_shingles long, set_a long, set_b long, sketch array<long>, marks array<long>"
     sketched = checkpointed(add_columns(docs, lambda b: _sketches(b.column("text"), shingle_words), schema).drop("text"))
 
     same = ["set_a", "set_b", "n_shingles"]
-    # equal sets have equal sketches, so any member's will do
+    # equal sets have equal sketches and marks, so any member's will do
     leaders = sketched.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("sketch").alias("sketch")).where("doc_id IS NOT NULL")
+        F.min("doc_id").alias("doc_id"), F.any_value("sketch").alias("sketch"), F.any_value("marks").alias("marks")).where("doc_id IS NOT NULL")
     leaders = checkpointed(leaders)
     members = sketched.select("doc_id", *same).join(leaders.select(F.col("doc_id").alias("class_id"), *same), same)
 
     lists = leaders.select("doc_id", F.explode(_runs(F.slice("sketch", 1, SKETCH), "n_shingles")).alias("key"))
     heads = lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
     pairs = lists.join(heads, "key").where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
-    sketches = leaders.select("doc_id", "n_shingles", "sketch")
-    pairs = pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
-    pairs = pairs.where(_may_be_similar(similarity)).select("a", "b")
-    links = _similar(pairs, docs, shingle_words, percent)
+    links = _confirmed(pairs, leaders, docs, shingle_words, similarity)
     joined = members.where("doc_id <> class_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
     components = connected_components(links.union(joined))
-    found = _second_look(leaders.where(F.col("n_shingles").between(4, WHOLE)), components, percent)
+    found = _confirmed(_second_look(leaders, components, percent), leaders, docs, shingle_words, similarity)
     components = connected_components(found.union(components))
     return sketched.select("doc_id", "n_shingles").join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
