@@ -44,7 +44,7 @@ def _characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return total[ends] - total[starts]
 
 
-def _rearrange(batch: pa.RecordBatch, text: str) -> dict[str, pa.Array | np.ndarray]:
+def _rearrange(batch: pa.RecordBatch, text: str, draws: str) -> dict[str, pa.Array | np.ndarray]:
     texts = Texts.of(batch.column(text))
     data, first, last = texts.data, texts.offsets[:-1], texts.offsets[1:]
     words = texts.words()
@@ -52,8 +52,8 @@ def _rearrange(batch: pa.RecordBatch, text: str) -> dict[str, pa.Array | np.ndar
     ends = np.concatenate(([0], words.ends))  # the word before words.first[i] is not of text i, so it is never read
     after_words = np.where(n_words > 0, ends[words.first[1:]], first)
     n = n_words + (after_words < last)
-    draws = [batch.column(f"_h{k}").to_numpy(zero_copy_only=False) for k in range(1, 5)]
-    one, two = draws[0] % (n + 1), draws[1] % (n + 1)
+    one, two, changes, turned = (draw.to_numpy(zero_copy_only=False) for draw in batch.column(draws).flatten())
+    one, two = one % (n + 1), two % (n + 1)
 
     def cut(units: np.ndarray) -> np.ndarray:
         """Byte behind the given number of tokens; the last token may be white space alone."""
@@ -66,7 +66,7 @@ def _rearrange(batch: pa.RecordBatch, text: str) -> dict[str, pa.Array | np.ndar
         at = _found(data, mark)
         owner = np.searchsorted(texts.offsets, at, "right") - 1
         marked[owner[at + 3 <= texts.offsets[owner + 1]]] = True  # not across two texts
-    form = np.where((first == last) | marked | (draws[2] != 1), PLAIN, np.where(draws[3] == 1, SPM, PSM))
+    form = np.where((first == last) | marked | ~changes, PLAIN, np.where(turned, SPM, PSM))
 
     out = np.concatenate(([0], np.cumsum(last - first + 9 * (form != PLAIN))))
     begin, prefix, middle, suffix = out[:-1], low - first, high - low, last - high
@@ -95,10 +95,11 @@ def fill_in_middle(docs: DataFrame, seed: int = 42, rate: int = 50, suffix_first
     """
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(doc_id).cast("string"), F.lit(""))), 256)
     draw = lambda k: F.conv(F.substring(digest, 8 * k - 7, 8), 16, 10).cast("long")
-    drawn = docs.withColumns({
-        "_h1": draw(1), "_h2": draw(2), "_h3": (draw(3) % 100 < rate).cast("long"), "_h4": (draw(4) % 100 < suffix_first).cast("long")})
+    draws = "_" * (1 + max(map(len, docs.columns)))  # longer than any name there, so it replaces none
+    drawn = docs.withColumn(draws, F.struct(
+        draw(1).alias("one"), draw(2).alias("two"), (draw(3) % 100 < rate).alias("changes"), (draw(4) % 100 < suffix_first).alias("turned")))
     schema = "n_tokens long, form string, output string, prefix_chars long, middle_chars long"
-    return add_columns(drawn, lambda batch: _rearrange(batch, text), schema, text).drop("_h1", "_h2", "_h3", "_h4")
+    return add_columns(drawn, lambda batch: _rearrange(batch, text, draws), schema, text).drop(draws)
 
 
 def _restore(batch: pa.RecordBatch, output: str, form: str) -> dict[str, pa.Array]:

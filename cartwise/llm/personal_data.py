@@ -129,7 +129,8 @@ def find_personal_data(docs: DataFrame, rule: Disclosure = Disclosure(), text: s
     outside = lambda t: ~F.exists("_fixed", lambda f: (f["start"] < t["end"]) & (t["start"] < f["end"]))
     placed = F.filter(_matches(F.col("_text"), TERM, "term", lambda m: F.array_contains("terms", F.lower(m))), outside)
     spans = F.array_sort(F.when(F.col("terms").isNull(), F.col("_fixed")).otherwise(F.concat("_fixed", placed)))
-    return plain.unionByName(found.join(terms, "text_key", "left").select("_row.*", spans.alias("spans")))
+    marked = found.join(terms, "text_key", "left").select("_row", spans.alias("spans"))
+    return plain.unionByName(marked.select("_row.*", "spans"))
 
 
 def sanitise(text: Column, spans: Column) -> Column:
