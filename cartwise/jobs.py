@@ -8,7 +8,7 @@ rows.  Every job takes a session and that folder and returns a DataFrame.
 
 from __future__ import annotations
 
-from cartwise.plans import mining, models, prepare, purchases, suggestions
+from cartwise.plans import evaluation, mining, models, prepare, purchases, suggestions
 from cartwise.streaming import ingest as stream_ingest
 from cartwise.streaming import item_counts as stream_counts
 from cartwise.streaming import scoring as stream_scoring
@@ -30,6 +30,7 @@ JOBS = {
     "customer_segment_pairs": purchases.customer_segment_pairs,
     "item_support_by_segment": purchases.item_support_by_segment,
     "basket_size_quantiles": purchases.basket_size_quantiles,
+    "similar_items": purchases.similar_items,
     "capped_itemsets": mining.capped_itemsets,
     "apriori_itemsets": mining.apriori_itemsets,
     "fpgrowth_itemsets": mining.fpgrowth_itemsets,
@@ -56,6 +57,11 @@ JOBS = {
     "upload_quality_report": suggestions.upload_quality_report,
     "report_delimited_export": suggestions.report_delimited_export,
     "publish_suggestions": suggestions.publish_suggestions,
+    "explain_suggestions": evaluation.explain_suggestions,
+    "threshold_sweep": evaluation.threshold_sweep,
+    "backtest_suggestions": evaluation.backtest_suggestions,
+    "uploaded_basket_uptake": evaluation.uploaded_basket_uptake,
+    "workbook_ingest": prepare.workbook_ingest,
     "drop_null_customers": prepare.drop_null_customers,
     "country_line_counts": prepare.country_line_counts,
     "distinct_customers_by_country": prepare.distinct_customers_by_country,

@@ -56,9 +56,13 @@ def basket_items(baskets: DataFrame) -> DataFrame:
 
 
 def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apriori",
-                      max_len: int | None = None, min_baskets: int = 20) -> DataFrame:
+                      max_len: int | None = None, min_baskets: int = 20,
+                      partitions: int | None = None) -> DataFrame:
     """Frequent item sets of every segment with at least ``min_baskets`` baskets.
 
+    ``partitions`` is the number of item groups that FP-Growth mines in
+    parallel; left out, it is that of the input's partitions.
+
     The baskets are materialised once, since both miners read them several
     times, and so is the result; the per-segment thresholds (one row per
     segment) are collected to plan the run and sent back as a broadcast table.
@@ -72,7 +76,7 @@ def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apri
     if algorithm == "apriori":
         sets = apriori(kept, limits, max_len=max_len)
     elif algorithm == "fpgrowth":
-        sets = fpgrowth(kept, limits)
+        sets = fpgrowth(kept, limits, partitions=partitions)
         if max_len is not None:
             sets = sets.where(F.size(ITEMS) <= max_len)
     else:
@@ -193,7 +197,7 @@ def _candidates(previous: DataFrame, k: int) -> DataFrame:
 
 
 def fpgrowth(baskets: DataFrame, limits: DataFrame, *, batch_ratio: float = 1.2,
-             parallel: int = 4) -> DataFrame:
+             parallel: int = 4, partitions: int | None = None) -> DataFrame:
     """MLlib FP-Growth over segment-tagged items, batching similar segments.
 
     Segments are sorted by minimum count and grouped while the largest count
@@ -223,8 +227,8 @@ def fpgrowth(baskets: DataFrame, limits: DataFrame, *, batch_ratio: float = 1.2,
                 lambda x: F.concat(F.col(SEGMENT).cast("string"), F.lit(_TAG), x),
             ).alias(ITEMS)
         )
-        model = FPGrowth(itemsCol=ITEMS, minSupport=(floor - 0.5) / total,
-                         minConfidence=1.0).fit(tagged)
+        miner = FPGrowth(itemsCol=ITEMS, minSupport=(floor - 0.5) / total, minConfidence=1.0)
+        model = (miner.setNumPartitions(partitions) if partitions else miner).fit(tagged)
         return model.freqItemsets.select(
             F.split(F.element_at(ITEMS, 1), _TAG).getItem(0).cast("long").alias(SEGMENT),
             F.array_sort(F.transform(ITEMS, lambda x: F.split(x, _TAG).getItem(1))).alias(ITEMS),

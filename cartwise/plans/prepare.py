@@ -13,6 +13,7 @@ from cartwise.operators.materialize import materialize
 from cartwise.plans.common import run_root, tables
 from cartwise.sources import delimited
 from cartwise.sources.tables import SCHEMAS, read_table
+from cartwise.sources.workbooks import decode_workbooks
 
 POSITION = P.POSITION
 
@@ -223,6 +224,30 @@ def ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, "lines"))
 
 
+def ingest_workbooks(workbooks: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store the lines of all workbooks, and the damaged workbooks with a reason; returns both tables.
+
+    One pass over the files writes both, partitioned by ``damaged``. The files
+    are dealt out by their key first, so that few large Parquet row groups do
+    not leave most tasks without work.
+    """
+    decoded = decode_workbooks(workbooks.repartition("workbook_id"), "file_name", key="workbook_id")
+    decoded.withColumn("damaged", F.col("reason").isNotNull()).write.partitionBy("damaged").parquet(path)
+    stored = workbooks.sparkSession.read.schema(f"{_ddl(decoded)}, damaged boolean").parquet(path)
+    return (stored.where("NOT damaged").drop("damaged", "reason"),
+            stored.where("damaged").select("workbook_id", "export_file", "reason"))
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+
+
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of all sales workbooks from their stored table; damaged workbooks are kept apart."""
+    lines, _ = ingest_workbooks(read_table(spark, data_dir, "sales_workbooks"), run_root(spark, data_dir, "workbook_lines"))
+    return lines.select("workbook_id", *POSITION, *(c for c in SCHEMAS["export_lines"].fieldNames() if c not in POSITION))
+
+
 def prepare_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from the export and write it as ';' delimited files.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import model_name, segment_slug
 from cartwise.operators import baskets as B
+from cartwise.operators.ordinals import with_ordinal
+from cartwise.operators.similarity import most_similar
 from cartwise.plans.common import CHOSEN_SEGMENTS, SINCE, code_lines, tables
 
 SEGMENT, CUSTOMER, ITEM, ITEMS = B.SEGMENT, B.CUSTOMER, B.ITEM, B.ITEMS
@@ -196,3 +198,22 @@ def basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile_approx("size", [0.5, 0.9], 10000).alias("q"))
     return q.select(SEGMENT, "baskets", F.col("q")[0].cast("long").alias("median"),
                     F.col("q")[1].cast("long").alias("p90"))
+
+
+def similar_items(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """For every item the ten items most often bought by the same customers.
+
+    Works for items that are too rare for rules. Items are compared as
+    numbers in the order of their codes, which keeps the pairs small and
+    their ties in order.
+    """
+    facts, products = tables(spark, data_dir, "purchase_facts", "products")
+    codes = with_ordinal(products.select("item_code").distinct(), ["item_code"], ITEM)
+    numbered = products.select("item_id", "item_code").join(codes, "item_code").select("item_id", ITEM)
+    bought = facts.where(F.col("quantity") >= 1).select(CUSTOMER, "item_id").join(numbered, "item_id").select(CUSTOMER, ITEM)
+    similar = most_similar(bought, top)
+    return (
+        similar.join(codes, ITEM)
+        .join(codes.select(F.col(ITEM).alias("similar"), F.col("item_code").alias("similar_code")), "similar")
+        .select("item_code", "similar_code", "rank", "shared", "similarity")
+    )

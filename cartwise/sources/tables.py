@@ -50,6 +50,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("upload_id", _L), ("segment_code", _L), ("items", T.ArrayType(_S, True)),
         ("uploaded_at", T.TimestampNTZType()),
     ),
+    "upload_customers": _schema(("upload_id", _L), ("customer_id", _L)),
+    "sales_workbooks": _schema(("workbook_id", _L), ("file_name", _S), ("content", T.BinaryType())),
 }
 
 STAR_TABLES = ("purchase_facts", "products", "shoppers", "shopper_groups")
