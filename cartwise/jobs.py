@@ -8,7 +8,7 @@ rows.  Every job takes a session and that folder and returns a DataFrame.
 
 from __future__ import annotations
 
-from cartwise.plans import evaluation, mining, models, prepare, purchases, suggestions
+from cartwise.plans import chain, evaluation, mining, models, prepare, purchases, suggestions
 from cartwise.streaming import ingest as stream_ingest
 from cartwise.streaming import item_counts as stream_counts
 from cartwise.streaming import scoring as stream_scoring
@@ -62,6 +62,7 @@ JOBS = {
     "backtest_suggestions": evaluation.backtest_suggestions,
     "uploaded_basket_uptake": evaluation.uploaded_basket_uptake,
     "workbook_ingest": prepare.workbook_ingest,
+    "suggest_from_export": chain.suggest_from_export,
     "drop_null_customers": prepare.drop_null_customers,
     "country_line_counts": prepare.country_line_counts,
     "distinct_customers_by_country": prepare.distinct_customers_by_country,

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import baskets as B
+from cartwise.operators import runs
 from cartwise.sources.tables import read_table
 
 # segment codes of the ten modelled segments
@@ -46,6 +47,11 @@ def store_root(spark: SparkSession, data_dir: str, name: str = "models") -> str:
     return f"{base.rstrip('/')}/cartwise/{tag}-{digest}/{name}"
 
 
-def run_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A new folder below ``store_root`` for one run, so that no run overwrites what another's readers need."""
-    return f"{store_root(spark, data_dir, name)}/{uuid.uuid4().hex}"
+def save_run(spark: SparkSession, data_dir: str, name: str, write: Callable[[str], None], label: str = "") -> str:
+    """Store a result of the tables of ``data_dir`` and put it in force (see ``operators.runs``); returns its folder."""
+    return runs.save_run(spark, store_root(spark, data_dir, name), write, label)
+
+
+def current_run(spark: SparkSession, data_dir: str, name: str, label: str = "") -> str:
+    """Folder of the stored result ``name`` in force."""
+    return runs.current_run(spark, store_root(spark, data_dir, name), label)

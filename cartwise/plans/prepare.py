@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.columns import as_integer
 from cartwise.operators import prepare as P
 from cartwise.operators.materialize import materialize
-from cartwise.plans.common import run_root, tables
+from cartwise.plans.common import save_run, tables
 from cartwise.sources import delimited
 from cartwise.sources.tables import SCHEMAS, read_table
 from cartwise.sources.workbooks import decode_workbooks
@@ -218,14 +218,16 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export with its declared schema, quarantine invalid lines, keep valid ones."""
     valid, quarantined = ingest(read_table(spark, data_dir, "export_lines", strict=True))
-    root = run_root(spark, data_dir, "ingested_export")
-    quarantined.write.parquet(os.path.join(root, "quarantine"))
-    valid.write.parquet(os.path.join(root, "lines"))
-    return spark.read.parquet(os.path.join(root, "lines"))
 
+    def write(path: str) -> None:
+        quarantined.write.parquet(os.path.join(path, "quarantine"))
+        valid.write.parquet(os.path.join(path, "lines"))
 
-def ingest_workbooks(workbooks: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Store the lines of all workbooks, and the damaged workbooks with a reason; returns both tables.
+    return spark.read.parquet(os.path.join(save_run(spark, data_dir, "ingested_export", write), "lines"))
+
+
+def store_workbooks(workbooks: DataFrame, path: str) -> None:
+    """Store the lines of all workbooks, and the damaged workbooks with a reason.
 
     One pass over the files writes both, partitioned by ``damaged``. The files
     are dealt out by their key first, so that few large Parquet row groups do
@@ -233,18 +235,20 @@ def ingest_workbooks(workbooks: DataFrame, path: str) -> tuple[DataFrame, DataFr
     """
     decoded = decode_workbooks(workbooks.repartition("workbook_id"), "file_name", key="workbook_id")
     decoded.withColumn("damaged", F.col("reason").isNotNull()).write.partitionBy("damaged").parquet(path)
-    stored = workbooks.sparkSession.read.schema(f"{_ddl(decoded)}, damaged boolean").parquet(path)
-    return (stored.where("NOT damaged").drop("damaged", "reason"),
-            stored.where("damaged").select("workbook_id", "export_file", "reason"))
 
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+def read_workbook_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Lines of the workbooks stored at ``path``, and the damaged workbooks with a reason."""
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["export_lines"])
+    stored = spark.read.schema(f"workbook_id bigint, {fields}, reason string, damaged boolean").parquet(path)
+    return (stored.where("NOT damaged").drop("damaged", "reason"),
+            stored.where("damaged").select("workbook_id", "export_file", "reason"))
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of all sales workbooks from their stored table; damaged workbooks are kept apart."""
-    lines, _ = ingest_workbooks(read_table(spark, data_dir, "sales_workbooks"), run_root(spark, data_dir, "workbook_lines"))
+    workbooks = read_table(spark, data_dir, "sales_workbooks")
+    lines, _ = read_workbook_lines(spark, save_run(spark, data_dir, "workbook_lines", lambda path: store_workbooks(workbooks, path)))
     return lines.select("workbook_id", *POSITION, *(c for c in SCHEMAS["export_lines"].fieldNames() if c not in POSITION))
 
 
@@ -254,9 +258,8 @@ def prepare_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the fact table read back from its written copy.
     """
     star = star_from_export(spark, data_dir)
-    root = run_root(spark, data_dir, "prepared_star")
-    facts = star["purchase_facts"].drop(*POSITION)
-    delimited.write_tables(root, {**star, "purchase_facts": facts})
+    star["purchase_facts"] = star["purchase_facts"].drop(*POSITION)
+    root = save_run(spark, data_dir, "prepared_star", lambda path: delimited.write_tables(path, star))
     return delimited.read_table(spark, root, "purchase_facts", SCHEMAS["purchase_facts"])
 
 
@@ -311,8 +314,7 @@ def validate_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_star_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four star tables as ';' delimited text and read the facts back."""
-    root = run_root(spark, data_dir, "star_delimited")
     star = dict(zip(("purchase_facts", "products", "shoppers", "shopper_groups"),
                     tables(spark, data_dir, "purchase_facts", "products", "shoppers", "shopper_groups")))
-    delimited.write_tables(root, star, verify=True)
+    root = save_run(spark, data_dir, "star_delimited", lambda path: delimited.write_tables(path, star, verify=True))
     return delimited.read_table(spark, root, "purchase_facts", SCHEMAS["purchase_facts"])

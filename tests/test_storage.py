@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartwise.operators import itemsets as I
 from cartwise.operators import models as M
 from cartwise.operators import rules as R
+from cartwise.operators import runs
 from cartwise.operators.ordinals import with_ordinal
 from cartwise.sources import delimited
 
@@ -108,3 +109,25 @@ def test_publishing_a_date_again_replaces_its_rows(spark):
     assert got == [("2024-12-21", "z"), ("2024-12-22", "w")]
     # a second read sees the same rows
     assert read_published(spark, path).count() == 2
+
+
+def test_a_second_run_replaces_the_first_for_readers(spark, tmp_path):
+    root = str(tmp_path)
+    with pytest.raises(runs.NoRun):
+        runs.current_run(spark, root, "monday")
+    first = runs.save_run(spark, root, spark.range(3).write.parquet, "monday")
+    held = spark.read.parquet(first)
+    runs.save_run(spark, root, spark.range(5).write.parquet, "monday")
+    runs.save_run(spark, root, spark.range(7).write.parquet, "tuesday")
+
+    def stops(path):
+        spark.range(9).write.parquet(path)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        runs.save_run(spark, root, stops, "monday")
+    assert [spark.read.parquet(runs.current_run(spark, root, day)).count() for day in ("monday", "tuesday")] == [5, 7]
+    assert held.count() == 3
+    assert [r.path for r in runs.stored_runs(spark, root).where("NOT in_force").collect()] == [first]
+    assert [r.path for r in runs.expired_runs(spark, root, -1).collect()] == [first]
+    assert runs.expired_runs(spark, root, 30).count() == 0

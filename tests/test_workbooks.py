@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import tempfile
 import zipfile
 
+from cartwise.plans import prepare
+from cartwise.sources.tables import SCHEMAS
 from cartwise.sources.workbooks import read_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -48,3 +51,39 @@ def test_workbook_rows_become_export_lines(spark):
         ("C536379", "22633", None, -1, dt.datetime(2009, 12, 2), 1.25, None, "United Kingdom",
          "export_200912_a.xlsx", "Year 2009", 3),
     ]
+
+
+def made_up_workbook(sheets: dict[str, list[str]]) -> bytes:
+    """A workbook whose sheets hold the given rows of cells as XML, below a header."""
+    header = "".join(f'<c t="inlineStr"><is><t>{h}</t></is></c>' for h in ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price"))
+    target = io.BytesIO()
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        names = "".join(f'<sheet name="{n}" sheetId="{k}" r:id="r{k}"/>' for k, n in enumerate(sheets))
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>{names}</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PKG}">' + "".join(
+            f'<Relationship Id="r{k}" Target="/xl/worksheets/s{k}.xml"/>' for k in range(len(sheets))) + "</Relationships>")
+        for k, rows in enumerate(sheets.values()):
+            body = "".join(f"<row>{row}</row>" for row in (header, *rows))
+            z.writestr(f"xl/worksheets/s{k}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>')
+    return target.getvalue()
+
+
+def test_all_sheets_are_read_and_damaged_workbooks_are_set_aside(spark, tmp_path):
+    text = lambda t: f'<c t="inlineStr"><is><r><t xml:space="preserve">{t}</t></r><rPh><t>hint</t></rPh></is></c>'
+    number = lambda n: f"<c><v>{n}</v></c>"
+    line = number("5.36E5") + number("60043") + text(" mug &amp; Tée ") + number("-3") + number("45292.000011") + number("0.1")
+    good = made_up_workbook({"Year 2023": [line, line], "Year 2024": ["", text("C1") + text("x") + "<c/>" + number(2)], "Empty": []})
+    spoilt = made_up_workbook({"Good": [line], "Bad": ["<c><v>1</v>"]})  # the second sheet is no XML
+    flipped = bytearray(good)
+    flipped[good.index(b"s1.xml") + 12] ^= 0xFF  # one byte of a packed sheet
+    files = [(1, "a/one.xlsx", good), (2, "two.xlsx", good[:-40]), (3, "three.xlsx", spoilt), (4, "four.xlsx", b""), (5, "five.xlsx", bytes(flipped))]
+    prepare.store_workbooks(spark.createDataFrame(files, SCHEMAS["sales_workbooks"]), f"{tmp_path}/lines")
+    lines, damaged = prepare.read_workbook_lines(spark, f"{tmp_path}/lines")
+    assert {(r.workbook_id, r.export_file) for r in damaged.collect()} == {(2, "two.xlsx"), (3, "three.xlsx"), (4, "four.xlsx"), (5, "five.xlsx")}
+    assert damaged.where("reason IS NULL OR reason = ''").count() == 0
+    first = ("536000", "60043", " mug & Tée ", -3, dt.datetime(2024, 1, 1, 0, 0, 1), 0.1, None, None, "one.xlsx", "Year 2023")
+    assert sorted(map(tuple, lines.collect()), key=lambda r: r[-2:]) == [
+        (1, *first, 2), (1, *first, 3), (1, *[None] * 8, "one.xlsx", "Year 2024", 2),
+        (1, "C1", "x", None, 2, *[None] * 4, "one.xlsx", "Year 2024", 3)]
+    prepare.store_workbooks(spark.createDataFrame([], SCHEMAS["sales_workbooks"]), f"{tmp_path}/none")
+    assert [t.count() for t in prepare.read_workbook_lines(spark, f"{tmp_path}/none")] == [0, 0]

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from fractions import Fraction
 
-from cartwise.plans import prepare
+import pytest
+
+from cartwise.operators import rules, scoring, similarity
+from cartwise.plans import evaluation, mining, prepare
 from cartwise.sources.tables import SCHEMAS
 
 
@@ -55,3 +60,65 @@ def test_late_lines_are_those_filed_after_their_month(spark, tmp_path):
     ])
     rows = prepare.late_export_lines(spark, folder).collect()
     assert sorted((r.row_no, r.months_late) for r in rows) == [(2, 1), (4, 13)]
+
+
+def retail_tables(spark, folder, lines, **more):
+    """Tables of made-up purchases ``(customer, item code, day)`` in segment 7."""
+    codes = sorted({code for _, code, _ in lines})
+    facts = [(k, "i", codes.index(code), customer, 1, dt.date.fromisoformat(day), 1, 1.0, 1.0) for k, (customer, code, day) in enumerate(lines)]
+    return store(spark, folder, purchase_facts=facts, products=[(k, code, f"name of {code}") for k, code in enumerate(codes)],
+                 shopper_groups=[(1, 7, "GB", "United Kingdom", "London")], **more)
+
+
+def test_back_test_of_two_months(spark, tmp_path):
+    lines = [(c, code, "2024-01-10") for c in range(20) for code in "ab"]  # a and b go together, c sells too
+    lines += [(c, "c", "2024-01-10") for c in range(10)]
+    lines += [(50, "a", "2024-02-03"), (51, "b", "2024-02-29")]
+    lines += [(50, "b", "2024-03-01"), (50, "b", "2024-03-02"), (51, "c", "2024-03-31")]
+    folder = retail_tables(spark, tmp_path, lines)
+    rows = sorted(map(tuple, evaluation.backtest_suggestions(spark, folder, "2024-02", "2024-03").collect()))
+    # February: those with a, b and no c get no suggestion, as only half of them bought c. March: 50 is offered b and
+    # buys it twice, 51 is offered a and buys c; the best-seller outside their baskets is b and a.
+    assert rows == [(dt.date(2024, 3, 1), 7, 2, 2, 1, 1, 0.5, 0.5)]
+
+
+def test_reasons_are_the_first_matching_rules(spark, tmp_path):
+    lines = [(c, code, "2024-01-10") for c in range(20) for code in ("a", "b", "c")[:2 + (c < 18)]]
+    ranked = rules.rank_rules(mining.segment_rules(spark, retail_tables(spark, tmp_path, lines)))
+    baskets = {50: ["a"], 51: ["a", "b"], 52: ["z"], 53: ["c"]}
+    table = spark.createDataFrame([(7, c, items) for c, items in baskets.items()], "segment_code long, customer_id long, items array<string>")
+    expected = {}
+    for rule in ranked.orderBy("rank").collect():
+        for customer, items in baskets.items():
+            if set(rule.antecedent) <= set(items) and rule.consequent[0] not in items:
+                expected.setdefault((customer, rule.consequent[0]), rule["rank"])
+    assert {(r.customer_id, r.item): r["rank"] for r in scoring.best_reasons(table, ranked).collect()} == expected
+    assert sorted(expected) == [(50, "b"), (50, "c"), (51, "c"), (53, "a"), (53, "b")]
+
+
+def test_uploads_count_each_suggestion_once(spark, tmp_path):
+    lines = [(c, code, "2024-01-10") for c in range(20) for code in "ab"]
+    lines += [(60, "b", "2024-10-06"), (60, "b", "2024-10-07"), (61, "b", "2024-10-05"), (62, "b", "2024-11-05")]
+    day = dt.datetime(2024, 10, 5, 23, 59)
+    uploads = [(1, 7, [" A ", None], day), (1, 7, [" A ", None], day), (2, 7, ["A"], day), (3, 7, ["A"], day), (4, 7, ["A"], day), (5, 7, None, day)]
+    folder = retail_tables(spark, tmp_path, [(c, code.upper(), d) for c, code, d in lines], basket_uploads=uploads,
+                           upload_customers=[(1, 60), (2, 61), (3, 62), (5, 60)])  # upload 4 has no customer
+    # 60 buys on two of the 30 days, 61 on the day of the upload itself and 62 on the 31st
+    assert [tuple(r) for r in evaluation.uploaded_basket_uptake(spark, folder).collect()] == [(7, 3, 3, 1, 1 / 3)]
+
+
+@pytest.mark.parametrize("block", [3, 128])
+def test_similar_items_equal_brute_force(spark, block):
+    rng = random.Random(11)
+    bought = {c: set(rng.choices(range(40), weights=range(1, 41), k=rng.randrange(1, 9))) for c in range(60)}
+    bought[99] = set(range(40))  # one customer has everything
+    rows = [(c, i) for c, items in bought.items() for i in items]
+    table = spark.createDataFrame(rows + rows[:50], "customer_id long, item long")
+    buyers = {i: {c for c, items in bought.items() if i in items} for i in range(40)}
+    shared = {(r.a, r.b): r.shared for r in similarity.shared_customers(table, block).collect()}
+    assert shared == {(a, b): len(buyers[a] & buyers[b]) for a in range(40) for b in range(a + 1, 40)}
+    expected = set()
+    for a in range(40):
+        order = sorted((-Fraction(len(buyers[a] & buyers[b]) ** 2, len(buyers[b])), b) for b in range(40) if b != a)
+        expected |= {(a, b, k + 1) for k, (_, b) in enumerate(order[:10])}
+    assert {(r.item, r.similar, r["rank"]) for r in similarity.most_similar(table).collect()} == expected
