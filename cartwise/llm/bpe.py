@@ -62,7 +62,6 @@ class BytePairCoder:
             self.merged[ids[left], ids[right]] = k
             if whole not in self.parts:
                 self.parts[whole], self.order[whole] = (ids[left], ids[right]), k
-        self.compatible: dict[tuple[int, int], bool] = {}
         self.automaton = ahocorasick.Automaton()
         for i, token in self.bytes_of.items():
             self.automaton.add_word(token.decode("latin-1"), (i, len(token) - 1))
@@ -70,6 +69,7 @@ class BytePairCoder:
         self.forget()
 
     def forget(self) -> None:
+        self.compatible: dict[tuple[int, int], bool] = {}
         self.known: dict[str, int] = {}
         self.known_ids: list[int] = []
         self.known_ends: list[int] = [0]
@@ -156,7 +156,7 @@ class BytePairCoder:
         counts = ends[numbers + 1] - ends[numbers]
         ids = np.array(self.known_ids, np.int32)[_ranges(ends[numbers], counts)]
         offsets = np.concatenate(([0], np.cumsum(counts)))[np.concatenate(([0], np.cumsum(sizes)))]
-        if len(known) > REMEMBERED:
+        if len(known) + len(self.compatible) > REMEMBERED:
             self.forget()
         return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids, pa.int32()))
 

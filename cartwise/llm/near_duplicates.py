@@ -9,10 +9,12 @@ both sketches. Sets of up to ``SKETCH`` shingles with a similarity of 0.8 always
 values in common (of two, for sets of four or five); for larger sets the odds of having none are under one
 in a million. Smaller sets are only that similar when they are equal.
 
-A list first links its members through its first text only. Texts made from one frame or from shared clauses
-can miss each other that way, so there is a second look: in lists that still hold several components, every
-member is compared with all those of other components. ``marks`` of 320 bits rule out most of these pairs
-before they become rows. Long lists are cut into blocks, and each two blocks meet in a task of their own.
+A list first links its members through its first text only. Copies that each differ from the first one, and
+texts made from one frame or from shared clauses, can miss each other that way. So lists that still hold several
+components are looked at again. First each member meets a few others at random, which joins groups of copies with
+few comparisons. Then every member is compared with all those of other components; long lists are cut into
+blocks, and each two blocks meet in a task of their own. ``marks`` of a set tell close to exactly how many
+shingles two sets do not share, so that hardly any pair becomes a row without being linked afterwards.
 """
 
 from __future__ import annotations
@@ -32,8 +34,12 @@ SKETCH = 48
 WHOLE = 96
 #: Members in a block of a long list, about.
 BLOCK = 2048
+#: Members that meet at random, about.
+MEETING = 32
 #: Pairs that are compared at a time.
-_PAIRS = 1 << 19
+_PAIRS = 1 << 17
+#: Bits of the first marks; one in so many shingles that two sets do not share goes unseen in the other's.
+_FLIPS = 2048
 LEAST_SIMILARITY = 0.8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -68,19 +74,24 @@ def _sequence(hashes: np.ndarray) -> int:
 
 
 def _marks(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Five words of bits for each set; a shingle that two sets do not share changes one bit of each kind at most.
+    """Bits of each set, in words; a shingle that two sets do not share changes one bit of each kind at most.
 
-    In the first word every shingle flips one bit. The others hold a bit of the smallest shingle of each of
-    256 parts, so that of large sets, too, similar ones differ in few bits.
+    In the first ``_FLIPS`` bits every shingle flips one. The last 256 hold a bit of the smallest shingle of each
+    of 256 parts, so that of very large sets, too, similar ones differ in few bits.
     """
     n = len(first) - 1
-    owner = np.repeat(np.arange(n), np.diff(first))
-    flips = np.bincount(owner * 64 + (values & np.uint64(63)).astype(np.int64), minlength=64 * n) & 1
-    least = np.zeros(256 * n, np.uint8)
-    part = owner * 256 + (values & np.uint64(255)).astype(np.int64)
-    least[part[::-1]] = (values[::-1] >> np.uint64(8)) & np.uint64(1)  # the smallest is written last
-    bits = np.concatenate((flips.astype(np.uint8).reshape(n, 64), least.reshape(n, 256)), axis=1)
-    return np.packbits(bits, axis=1).view(np.int64)
+    out = np.empty((n, (_FLIPS + 256) // 64), np.int64)
+    for low in range(0, n, 512):
+        high = min(low + 512, n)
+        some = values[first[low]:first[high]]
+        owner = np.repeat(np.arange(high - low), np.diff(first[low:high + 1]))
+        flips = np.bincount(owner * _FLIPS + (some % np.uint64(_FLIPS)).astype(np.int64), minlength=_FLIPS * (high - low)) & 1
+        least = np.zeros(256 * (high - low), np.uint8)
+        part = owner * 256 + (some & np.uint64(255)).astype(np.int64)
+        least[part[::-1]] = (some[::-1] >> np.uint64(8)) & np.uint64(1)  # the smallest is written last
+        bits = np.concatenate((flips.astype(np.uint8).reshape(-1, _FLIPS), least.reshape(-1, 256)), axis=1)
+        out[low:high] = np.packbits(bits, axis=1).view(np.int64)
+    return out
 
 
 def _sketches(column: pa.Array, size: int) -> dict[str, np.ndarray | list]:
@@ -125,10 +136,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return add_columns(both, compare, "linked boolean").where("linked").select("a", "b")
 
 
-def _close_pairs(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs ``a, b`` of rows with one ``spot`` and different components whose marks allow them to be similar."""
+def _close_pairs(rows: pa.Table, percent: int, one_each: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs ``a, b`` of rows with one ``spot`` and different components whose marks allow them to be similar.
+
+    With ``one_each`` a row is only paired with the first of those before it.
+    """
     spot, component, size = (rows[c].to_numpy() for c in ("spot", "component", "n_shingles"))
-    marks = rows["marks"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 5)
+    marks = rows["marks"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(spot), -1)
     ids = rows["doc_id"].combine_chunks()
     at = np.arange(len(spot))
     after = np.searchsorted(spot, spot, "right") - at - 1
@@ -145,22 +159,41 @@ def _close_pairs(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
         a, b = a[fits], b[fits]
         # sets of a and b shingles with a similarity of s differ in (1 - s) / (1 + s) * (a + b) of them
         differ = (100 - percent) * (size[a] + size[b]) // (100 + percent)
-        fits = np.bitwise_count(marks[a, 0] ^ marks[b, 0]) <= differ
+        fits = np.bitwise_count(marks[a, -4:] ^ marks[b, -4:]).sum(axis=1) <= np.minimum(differ, most)
         a, b, differ = a[fits], b[fits], differ[fits]
-        fits = np.bitwise_count(marks[a, 1:] ^ marks[b, 1:]).sum(axis=1) <= np.minimum(differ, most)
+        fits = np.bitwise_count(marks[a, :-4] ^ marks[b, :-4]).sum(axis=1) <= differ
+        if one_each:
+            a, b = a[fits], b[fits]
+            b, fits = np.unique(b, return_index=True)
+            a = a[fits]
+            fits = np.ones(len(a), bool)
         if fits.any():
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[fits])), ids.take(pa.array(b[fits]))], ["a", "b"])
 
 
-def _second_look(leaders: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of different components that share a list and may be similar by their marks."""
+def _mixed_lists(leaders: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows ``key, doc_id, component, members`` of the lists that hold several components."""
     placed = leaders.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.xxhash64(F.coalesce("component", "doc_id")))
     lists = placed.select("doc_id", "component", F.explode(_runs(F.slice("sketch", 1, SKETCH), "n_shingles")).alias("key"))
     mixed = lists.groupBy("key").agg(
         F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    lists = checkpointed(lists.join(mixed.select("key", "members"), "key"))
+    return checkpointed(lists.join(mixed.select("key", "members"), "key"))
+
+
+def _chance_meetings(leaders: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Some pairs ``a, b`` of different components that may be similar: one for each member of a meeting at most.
+
+    Groups of copies share many lists, so one in eight lists will do here; the second look takes all.
+    """
+    lists = _mixed_lists(leaders, components).where("pmod(xxhash64(key, 1), 8) = 0")
+    spot = F.xxhash64("key", F.expr(f"pmod(xxhash64(doc_id, key), ceil(members / {MEETING}))"))
+    return _compared(lists.select("doc_id", "component", spot.alias("spot")), leaders, percent, one_each=True)
+
 
+def _second_look(leaders: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a, b`` of different components that share a list and may be similar by their marks."""
+    lists = _mixed_lists(leaders, components)
     # Members of a long list's largest component are not compared with each other, so their blocks never meet.
     largest = lists.where(F.col("members") > BLOCK).groupBy("key", "component").count().groupBy("key").agg(
         F.max_by("component", "count").alias("largest"), F.max("count").alias("n_largest"))
@@ -170,7 +203,11 @@ def _second_look(leaders: DataFrame, components: DataFrame, percent: int) -> Dat
     own = F.expr("IF(component <=> largest, others + pmod(xxhash64(doc_id), blocks), pmod(xxhash64(doc_id), others))")
     meets = F.expr("""transform(filter(sequence(0L, others + blocks - 1), other -> least(own, other) < others),
         other -> xxhash64(key, least(own, other), greatest(own, other)))""")
-    spots = spread.withColumn("own", own).select("doc_id", "component", F.explode(meets).alias("spot"))
+    return _compared(spread.withColumn("own", own).select("doc_id", "component", F.explode(meets).alias("spot")), leaders, percent)
+
+
+def _compared(spots: DataFrame, leaders: DataFrame, percent: int, one_each: bool = False) -> DataFrame:
+    """Distinct pairs of ``_close_pairs`` over all ``spots (doc_id, component, spot)``."""
     rows = spots.join(leaders.select("doc_id", "n_shingles", "marks"), "doc_id").repartition("spot").sortWithinPartitions("spot")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,10 +217,10 @@ def _second_look(leaders: DataFrame, components: DataFrame, percent: int) -> Dat
             rows = rows if rest is None else pa.concat_tables([rest, rows])
             spot = rows["spot"].to_numpy()
             whole = int(np.searchsorted(spot, spot[-1])) if len(spot) else 0  # the last spot may go on
-            yield from _close_pairs(rows.slice(0, whole), percent) if whole else ()
+            yield from _close_pairs(rows.slice(0, whole), percent, one_each) if whole else ()
             rest = rows.slice(whole)
         if rest is not None and len(rest):
-            yield from _close_pairs(rest, percent)
+            yield from _close_pairs(rest, percent, one_each)
 
     ids = leaders.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(compare, f"a {ids}, b {ids}").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -215,7 +252,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     percent = round(100 * similarity)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     schema = "n_shingles long, set_a long, set_b long, sketch array<long>, marks array<long>"
-    sketched = checkpointed(add_columns(docs, lambda b: _sketches(b.column("text"), shingle_words), schema).drop("text"))
+    sketched = checkpointed(add_columns(docs, lambda b: _sketches(b.column("text"), shingle_words), schema, limit=1 << 20).drop("text"))
 
     same = ["set_a", "set_b", "n_shingles"]
     # equal sets have equal sketches and marks, so any member's will do
@@ -230,6 +267,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     links = _confirmed(pairs, leaders, docs, shingle_words, similarity)
     joined = members.where("doc_id <> class_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
     components = connected_components(links.union(joined))
+    found = _confirmed(_chance_meetings(leaders, components, percent), leaders, docs, shingle_words, similarity)
+    components = connected_components(found.union(components))
     found = _confirmed(_second_look(leaders, components, percent), leaders, docs, shingle_words, similarity)
     components = connected_components(found.union(components))
     return sketched.select("doc_id", "n_shingles").join(components, F.col("doc_id") == F.col("node"), "left").select(
