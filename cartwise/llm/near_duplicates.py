@@ -37,7 +37,7 @@ BLOCK = 2048
 #: Members that meet at random, about.
 MEETING = 32
 #: Pairs that are compared at a time.
-_PAIRS = 1 << 17
+_PAIRS = 1 << 14
 #: Bits of the first marks; one in so many shingles that two sets do not share goes unseen in the other's.
 _FLIPS = 2048
 LEAST_SIMILARITY = 0.8
@@ -133,7 +133,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id")).join(texts, "doc_id")
     text_of = {side: F.min(F.when(F.col("doc_id") == F.col(side), F.col("text"))) for side in ("a", "b")}
     both = sides.groupBy("a", "b").agg(text_of["a"].alias("text"), text_of["b"].alias("other_text"))
-    return add_columns(both, compare, "linked boolean").where("linked").select("a", "b")
+    return add_columns(both, compare, "linked boolean", limit=1 << 20).where("linked").select("a", "b")
 
 
 def _close_pairs(rows: pa.Table, percent: int, one_each: bool) -> Iterator[pa.RecordBatch]:
