@@ -205,14 +205,17 @@ def late_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.late_lines(_export(spark, data_dir))
 
 
-def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid distinct lines (customer as bigint) and quarantined lines with a reason."""
-    once = P.distinct_lines(lines).withColumn("reason", P.invalid_reason())
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Lines (customer as bigint) with the ``reason`` why they cannot be used, null for valid ones."""
     columns = [as_integer(F.col(c)).alias(c) if c == "customer_id" else F.col(c)
                for c in SCHEMAS["export_lines"].fieldNames()]
-    valid = once.where(F.col("reason").isNull()).select(*columns)
-    quarantined = once.where(F.col("reason").isNotNull()).select(*columns, "reason")
-    return valid, quarantined
+    return lines.select(*columns, P.invalid_reason().alias("reason"))
+
+
+def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid distinct lines (customer as bigint) and quarantined lines with a reason."""
+    once = checked_lines(P.distinct_lines(lines))
+    return once.where(F.col("reason").isNull()).drop("reason"), once.where(F.col("reason").isNotNull())
 
 
 def ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

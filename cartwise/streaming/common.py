@@ -1,20 +1,21 @@
 """Micro-batch plumbing shared by the streaming jobs.
 
-The streaming jobs keep their results in Parquet tables with one folder per
-micro-batch (``batch_id=N``).  Each batch's folder is written with overwrite,
-so when Spark re-runs a batch after a failure (the checkpoint records which
-batches committed) the rerun replaces its own output instead of adding to
-it.  Deduplication against earlier batches reads only folders below the
-current batch id, which makes a rerun see exactly what the first attempt saw.
+What a job must remember of earlier batches (lines seen, baskets so far) lies
+in Spark's state store, spread by key over the shuffle partitions, so that a
+batch only touches the state of its own keys.  Results go to Parquet tables
+with one folder per micro-batch (``batch_id=N``).  When Spark re-runs a batch
+after a failure, it starts from the state before that batch and overwrites
+the batch's folder, so the rerun replaces its own output instead of adding to
+it.  The number of shuffle partitions is fixed by the first start of a stream.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwise.sources.tables import SCHEMAS
 
@@ -41,25 +42,22 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, before: int | None = None,
-                 upto: int | None = None) -> DataFrame | None:
-    """Rows of earlier batches (``batch_id < before`` or ``<= upto``), or None if none exist."""
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rows of all stored batches with their ``batch_id``, or None if none exist."""
     try:
         df = spark.read.parquet(root)
     except AnalysisException:
         return None
-    if BATCH not in df.columns:
-        return None
-    if before is not None:
-        df = df.where(F.col(BATCH) < before)
-    if upto is not None:
-        df = df.where(F.col(BATCH) <= upto)
-    return df
+    return df if BATCH in df.columns else None
+
 
+def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                        mode: str = "append") -> None:
+    """Run ``process(batch_df, batch_id)`` over all input available now, then stop.
 
-def run_until_caught_up(stream: DataFrame, process, checkpoint: str) -> None:
-    """Run ``process(batch_df, batch_id)`` over all input available now, then stop."""
-    query = (stream.writeStream.foreachBatch(process)
+    ``process`` should read its batch once: each further read updates the state again.
+    """
+    query = (stream.writeStream.foreachBatch(process).outputMode(mode)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

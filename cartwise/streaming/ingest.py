@@ -1,11 +1,10 @@
-"""Continuous ingest of export files: dedupe re-sent lines, quarantine invalid ones.
-
-A line is identified by its source position; a copy arriving in a later
-micro-batch than the first is dropped by an anti join against the positions
-already stored.  Valid lines are appended to ``lines`` and invalid ones to
-``quarantine`` with their reason.  Progress is kept in the checkpoint, so a
-restarted job resumes after the last committed batch without loss or
-duplicates.
+"""Continuous ingest of export files: dedupe re-sent lines, set invalid ones aside.
+
+A line is identified by its source position.  The positions seen so far are
+the stream's state, so a copy is dropped whether it comes in the same
+micro-batch or in a later one.  Lines are stored with the reason that makes
+them invalid, if any.  Progress is kept in the checkpoint: a restarted job
+resumes after the last committed batch without loss or duplicates.
 """
 
 from __future__ import annotations
@@ -13,38 +12,26 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.operators import prepare as P
 from cartwise.plans.common import store_root
-from cartwise.plans.prepare import ingest
-from cartwise.streaming.common import (BATCH, read_batches, run_until_caught_up, table_stream,
-                                       write_batch)
+from cartwise.plans.prepare import checked_lines
+from cartwise.streaming.common import BATCH, read_batches, run_until_caught_up, table_stream, write_batch
 
 
-def ingest_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Run the ingest over all available input; return the stored valid lines."""
+def ingest_stream(spark: SparkSession, stream: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Run the ingest over all available input; return all stored valid lines and quarantined ones."""
     lines_root = os.path.join(root, "lines")
-    quarantine_root = os.path.join(root, "quarantine")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        valid, quarantined = ingest(batch)
-        for done in (read_batches(spark, lines_root, before=batch_id),
-                     read_batches(spark, quarantine_root, before=batch_id)):
-            if done is not None:
-                seen = done.select(*P.POSITION)
-                valid = valid.join(seen, P.POSITION, "left_anti")
-                quarantined = quarantined.join(seen, P.POSITION, "left_anti")
-        write_batch(valid, lines_root, batch_id)
-        write_batch(quarantined, quarantine_root, batch_id)
-
-    run_until_caught_up(stream, process, os.path.join(root, "_checkpoint"))
+    checked = checked_lines(P.distinct_lines(stream))
+    run_until_caught_up(checked, lambda batch, batch_id: write_batch(batch, lines_root, batch_id),
+                        os.path.join(root, "_checkpoint"))
     stored = read_batches(spark, lines_root)
-    if stored is None:
-        return ingest(spark.createDataFrame([], stream.schema))[0]
-    return stored.drop(BATCH)
+    stored = spark.createDataFrame([], checked.schema) if stored is None else stored.drop(BATCH)
+    return stored.where(F.col("reason").isNull()).drop("reason"), stored.where(F.col("reason").isNotNull())
 
 
 def stream_ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the export as a stream; the result equals the batch ingest."""
     stream = table_stream(spark, data_dir, "export_lines", files_per_batch=1)
-    return ingest_stream(spark, stream, store_root(spark, data_dir, "export_stream"))
+    return ingest_stream(spark, stream, store_root(spark, data_dir, "export_line_stream"))[0]

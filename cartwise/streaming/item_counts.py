@@ -1,9 +1,8 @@
 """Customers per segment and item, maintained as purchase lines stream in.
 
-Each micro-batch reduces its lines to distinct (segment, item, customer)
-pairs and appends only pairs not stored by earlier batches, so a repeated
-line, a later purchase of the same item or a re-run batch adds nothing.
-The counts are an aggregate over the stored pairs.
+The stream is reduced to (segment, item, customer) pairs not seen before, so a
+repeated line, a later purchase of the same item or a re-run batch adds
+nothing.  The counts are an aggregate over the stored pairs.
 """
 
 from __future__ import annotations
@@ -29,15 +28,13 @@ def coded_purchases(stream: DataFrame, products: DataFrame, groups: DataFrame) -
     )
 
 
-def append_new_pairs(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
-                     key: list[str]) -> DataFrame:
-    """Store the batch's distinct ``key`` rows not stored before; return them."""
-    pairs = batch.select(*key).distinct()
-    done = read_batches(spark, root, before=batch_id)
-    if done is not None:
-        pairs = pairs.join(done.select(*key), key, "left_anti")
-    write_batch(pairs, root, batch_id)
-    return pairs
+def store_new_pairs(spark: SparkSession, purchases: DataFrame, root: str) -> DataFrame:
+    """Store each pair of the streamed ``purchases`` when it is first seen; return all stored pairs."""
+    pairs_root, pairs = os.path.join(root, "pairs"), purchases.select(*PAIR).dropDuplicates()
+    run_until_caught_up(pairs, lambda batch, batch_id: write_batch(batch, pairs_root, batch_id),
+                        os.path.join(root, "_checkpoint"))
+    stored = read_batches(spark, pairs_root)
+    return spark.createDataFrame([], pairs.schema) if stored is None else stored.select(*PAIR)
 
 
 def counts_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -51,15 +48,5 @@ def counts_from_pairs(pairs: DataFrame) -> DataFrame:
 def stream_item_basket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream purchase lines and keep per-segment item basket counts current."""
     products, groups = tables(spark, data_dir, "products", "shopper_groups")
-    root = store_root(spark, data_dir, "item_count_stream")
-    pairs_root = os.path.join(root, "pairs")
     stream = coded_purchases(table_stream(spark, data_dir, "purchase_facts", 1), products, groups)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        append_new_pairs(spark, batch, pairs_root, batch_id, PAIR)
-
-    run_until_caught_up(stream, process, os.path.join(root, "_checkpoint"))
-    pairs = read_batches(spark, pairs_root)
-    if pairs is None:
-        pairs = spark.createDataFrame([], "segment_code bigint, item string, customer_id bigint")
-    return counts_from_pairs(pairs)
+    return counts_from_pairs(store_new_pairs(spark, stream, store_root(spark, data_dir, "item_pair_stream")))

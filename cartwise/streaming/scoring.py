@@ -1,9 +1,9 @@
 """Suggestions kept current as purchase lines stream in, against fixed rules.
 
 The rules are mined from the whole fact table before the stream first starts,
-and stored; later starts go on with the same rules.  Each micro-batch stores the recent (segment, customer, item)
-purchases it adds, rebuilds the baskets of just the customers it touched from
-the stored purchases, scores them and writes their new rows.  The current
+and stored; later starts go on with the same rules.  The basket of each recent
+customer is the stream's state.  A micro-batch yields the whole baskets of just
+the customers it touched, scores them and writes their new rows.  The current
 suggestions of a customer are the row from the latest batch that touched it,
 so a customer's row is replaced, never duplicated, and a re-run batch
 rewrites its own rows.
@@ -22,9 +22,8 @@ from cartwise.operators import scoring as S
 from cartwise.operators.baskets import CUSTOMER, ITEM, ITEMS, SEGMENT
 from cartwise.plans.common import CHOSEN_SEGMENTS, SINCE, store_root, tables
 from cartwise.plans.mining import segment_rules
-from cartwise.streaming.common import (BATCH, read_batches, run_until_caught_up, table_stream,
-                                       write_batch)
-from cartwise.streaming.item_counts import append_new_pairs, coded_purchases
+from cartwise.streaming.common import BATCH, batch_path, read_batches, run_until_caught_up, table_stream, write_batch
+from cartwise.streaming.item_counts import coded_purchases
 
 KEY = [SEGMENT, CUSTOMER]
 
@@ -52,30 +51,29 @@ def fixed_rules(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(root, f"rules-{run}"))
 
 
-def stream_score_new_purchases(spark: SparkSession, data_dir: str, since: str = SINCE) -> DataFrame:
-    """Stream purchase lines and keep each recent customer's suggestions current."""
-    products, groups = tables(spark, data_dir, "products", "shopper_groups")
-    root = store_root(spark, data_dir, "score_stream")
-    rules = fixed_rules(spark, data_dir, root)
-    pairs_root, rows_root = os.path.join(root, "purchases"), os.path.join(root, "rows")
-    chosen = groups.where(F.col(SEGMENT).isin(list(CHOSEN_SEGMENTS)))
-    stream = coded_purchases(
-        table_stream(spark, data_dir, "purchase_facts", 1)
-        .where(F.col("purchase_date") >= F.lit(since).cast("date")),
-        products, chosen)
+def score_stream(spark: SparkSession, purchases: DataFrame, rules: DataFrame, root: str) -> DataFrame:
+    """Score the baskets that the streamed ``purchases`` add to; return the current row of every customer."""
+    baskets_root, rows_root = os.path.join(root, "baskets"), os.path.join(root, "rows")
+    baskets = purchases.groupBy(*KEY).agg(F.array_sort(F.collect_set(ITEM)).alias(ITEMS))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        added = append_new_pairs(spark, batch, pairs_root, batch_id, [SEGMENT, CUSTOMER, ITEM])
-        touched = added.select(*KEY).distinct()
-        stored = read_batches(spark, pairs_root, upto=batch_id)
-        baskets = (stored.join(touched, KEY, "left_semi")
-                   .groupBy(*KEY).agg(F.array_sort(F.collect_set(ITEM)).alias(ITEMS)))
-        scored = S.suggest(baskets, rules).select(*KEY, ITEMS, "suggestions")
-        write_batch(scored, rows_root, batch_id)
-
-    run_until_caught_up(stream, process, os.path.join(root, "_checkpoint"))
+        # scoring reads baskets more than once
+        write_batch(batch, baskets_root, batch_id)
+        touched = spark.read.schema(baskets.schema).parquet(batch_path(baskets_root, batch_id))
+        write_batch(S.suggest(touched, rules).select(*KEY, ITEMS, "suggestions"), rows_root, batch_id)
+
+    run_until_caught_up(baskets, process, os.path.join(root, "_checkpoint"), mode="update")
     rows = read_batches(spark, rows_root)
     if rows is None:
         return spark.createDataFrame(
             [], "segment_code bigint, customer_id bigint, items array<string>, suggestions array<string>")
     return current_rows(rows)
+
+
+def stream_score_new_purchases(spark: SparkSession, data_dir: str, since: str = SINCE) -> DataFrame:
+    """Stream purchase lines and keep each recent customer's suggestions current."""
+    products, groups = tables(spark, data_dir, "products", "shopper_groups")
+    root = store_root(spark, data_dir, "basket_score_stream")
+    chosen = groups.where(F.col(SEGMENT).isin(list(CHOSEN_SEGMENTS)))
+    recent = table_stream(spark, data_dir, "purchase_facts", 1).where(F.col("purchase_date") >= F.lit(since).cast("date"))
+    return score_stream(spark, coded_purchases(recent, products, chosen), fixed_rules(spark, data_dir, root), root)

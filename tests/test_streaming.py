@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from cartwise.operators import scoring
 from cartwise.plans.prepare import ingest
 from cartwise.plans.purchases import item_support_by_segment
-from cartwise.sources.tables import read_table
-from cartwise.streaming.ingest import stream_ingest_export
-from cartwise.streaming.item_counts import stream_item_basket_counts
-from cartwise.streaming.scoring import fixed_rules
+from cartwise.sources.tables import SCHEMAS, read_table
+from cartwise.streaming import common
+from cartwise.streaming.ingest import ingest_stream, stream_ingest_export
+from cartwise.streaming.item_counts import store_new_pairs, stream_item_basket_counts
+from cartwise.streaming.scoring import fixed_rules, score_stream
 
 
 def rows(df):
@@ -33,3 +40,43 @@ def test_a_scoring_stream_keeps_the_rules_of_its_first_start(spark, small_dir, t
     assert first
     # a later start must not mine: there are no tables in this folder
     assert rows(fixed_rules(spark, str(tmp_path / "none"), str(tmp_path))) == first
+
+
+def export_file(spark, folder, *lines):
+    """Add a file of made-up export lines ``(row_no, quantity)``."""
+    day = dt.datetime(2024, 1, 1)
+    made = {"export_file": "f", "sheet_name": "s", "invoice": "i", "stock_code": "c", "invoice_date": day, "price": 1.0}
+    rows = [tuple({**made, "row_no": n, "quantity": q}.get(c) for c in SCHEMAS["export_lines"].fieldNames()) for n, q in lines]
+    spark.createDataFrame(rows, SCHEMAS["export_lines"]).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_late_copies_are_dropped_and_a_stopped_batch_is_done_again(spark, tmp_path, monkeypatch):
+    source, root = str(tmp_path / "in"), str(tmp_path / "out")
+    stream = lambda: spark.readStream.schema(SCHEMAS["export_lines"]).parquet(source)
+    numbers = lambda found: [sorted(r.row_no for r in part.collect()) for part in found]
+    export_file(spark, source, (1, 5), (1, 5), (2, 0))
+    assert numbers(ingest_stream(spark, stream(), root)) == [[1], [2]]
+
+    def stop_after_writing(df, path, batch_id):
+        common.write_batch(df, path, batch_id)
+        raise RuntimeError("stopped halfway")
+
+    export_file(spark, source, (1, 5), (2, 0), (3, 7))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr("cartwise.streaming.ingest.write_batch", stop_after_writing)
+        ingest_stream(spark, stream(), root)
+    export_file(spark, source, (3, 7), (4, 1))
+    assert numbers(ingest_stream(spark, stream(), root)) == [[1, 3, 4], [2]]
+
+
+def test_streamed_baskets_grow_and_are_scored_like_whole_ones(spark, tmp_path):
+    schema = "segment_code bigint, customer_id bigint, item string"
+    source, root = str(tmp_path / "in"), str(tmp_path / "out")
+    rules = spark.createDataFrame([(1, ["a"], ["b"]), (1, ["a", "c"], ["d"])], "segment_code bigint, antecedent array<string>, consequent array<string>")
+    for batch in ([(1, 7, "a"), (1, 8, "x")], [(1, 7, "c"), (1, 7, "a"), (1, 9, "a")]):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(source)
+        current = score_stream(spark, spark.readStream.schema(schema).parquet(source), rules, root)
+    whole = spark.createDataFrame([(1, 7, ["a", "c"]), (1, 8, ["x"]), (1, 9, ["a"])], "segment_code bigint, customer_id bigint, items array<string>")
+    assert rows(current) == rows(scoring.suggest(whole, rules).select("segment_code", "customer_id", "items", "suggestions"))
+    pairs = store_new_pairs(spark, spark.readStream.schema(schema).parquet(source), str(tmp_path / "pairs"))
+    assert rows(pairs) == [(1, "a", 7), (1, "a", 9), (1, "c", 7), (1, "x", 8)]
