@@ -8,27 +8,38 @@ matrix, and permuted again within their shard.
 from __future__ import annotations
 
 import json
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Rows that one partition or one part of a shard holds, about.
-PART_ROWS = 20_000
-_EXACT_BELOW = 1_000_000_000
+def parts_for(rows: int) -> int:
+    """Parts that a table is permuted in.
+
+    Both the parts and the rows of a part grow with the square root of the table: 20 billion rows make
+    32,000 parts of 630,000 rows, whose matrix for 24 shards takes some megabytes.
+    """
+    return max(1, math.isqrt(rows // 20))
 
 
 def _draw(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
-    """Good ones among ``taken`` of ``good + bad``.
+    """Good ones among ``taken`` of ``good + bad``: a hypergeometric draw that works for counts of any size.
 
-    From 1e9 rows on numpy has no exact draw; a normal one with the same mean and variance replaces it.
+    Chances are built up from those of neighbouring counts around the likeliest one. Counts left out are
+    over 12 standard deviations away, beyond what a random double can tell from 0.
     """
-    total = good + bad
-    if total < _EXACT_BELOW:
-        return int(rng.hypergeometric(good, bad, taken))
-    mean = taken * good / total
-    spread = (mean * (bad / total) * ((total - taken) / (total - 1))) ** 0.5
-    return int(min(max(round(rng.normal(mean, spread)), taken - bad, 0), good, taken))
+    low, high, total = max(0, taken - bad), min(good, taken), good + bad
+    if low == high:
+        return low
+    likeliest = (taken + 1) * (good + 1) // (total + 2)
+    reach = 20 + int(12 * math.sqrt(taken * (good / total) * (bad / total) * ((total - taken) / (total - 1))))
+    low, high = max(low, likeliest - reach), min(high, likeliest + reach)
+    k = np.arange(low, high, dtype=float)
+    steps = np.log(good - k) + np.log(taken - k) - np.log(k + 1) - np.log(bad - taken + k + 1)
+    logs = np.concatenate(([0.0], np.cumsum(steps)))
+    chances = np.cumsum(np.exp(logs - logs.max()))
+    return low + int(np.searchsorted(chances, rng.random() * chances[-1], "right"))
 
 
 def communication_matrix(partitions: list[int], shards: list[int], seed: int) -> list[list[int]]:
@@ -52,11 +63,12 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 11, key: tuple
     Shard sizes differ by one row at most, and every order of the rows is equally likely over the seeds.
     The columns of ``key`` tell rows apart; nulls, empty texts and repeated rows are rows like any
     other, and equal rows may swap places between runs. Columns named like an added one are replaced.
-    The driver only sees one row count for each ``PART_ROWS`` rows.
+    Rows travel whole, once to be dealt out and once to their shard. The driver sees one count for each
+    of ``parts_for`` parts.
     """
     spark = docs.sparkSession
     docs = docs.drop(*(c for c in docs.columns if c.lower() in ("shard", "slot")))
-    parts = max(1, -(-docs.count() // PART_ROWS))
+    parts = parts_for(docs.count())
     keyed = docs.withColumn("draw", F.xxhash64(F.lit(seed), *key)).withColumn("part", F.pmod("draw", F.lit(parts)))
     rows = {r["part"]: r["count"] for r in keyed.groupBy("part").count().collect()}
     total = sum(rows.values())
@@ -78,9 +90,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 11, key: tuple
 
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard and slot of every document in a shuffle into 24 shards."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return shuffle_into_shards(docs, 24).select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    return shuffle_into_shards(docs, 24, key=("doc_id", "text_crc32")).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"))
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"), "shard",
+        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
