@@ -128,6 +128,17 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 60, pairs: int = 4, rate: fl
     return model
 
 
+def sample_labels(labels: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` labels whose ids have the lowest hashes, or all if there are fewer.
+
+    Higher hashes are left out before the rest is ordered, so that no partition sends ``rows`` rows of its
+    own. The margin, ten standard deviations and more, makes sure that enough are left.
+    """
+    share = min(1.0, (rows + 10 * rows ** 0.5 + 100) / max(1, labels.count()))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    return labels.where(draw <= min(int(share * 2**63), 2**63 - 1)).orderBy(draw, "doc_id").limit(rows)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, text: str = "text") -> DataFrame:
     """Rows ``doc_id, score`` for each row of ``docs``; the model learns from ``labels (doc_id, quality)``.
 
@@ -137,7 +148,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     described = checkpointed(add_columns(
         docs.select("doc_id", text), lambda b: {"features": features(b.column(text))}, "features array<double>", text).drop(text))
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = described.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).collect()
+    sample = described.join(sample_labels(known, sample_rows), "doc_id").orderBy("doc_id").collect()
     x = np.array([r["features"] for r in sample]).reshape(len(sample), len(FEATURES))
     model = fit(x, np.array([r["quality"] for r in sample], float))
 
