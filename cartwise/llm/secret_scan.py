@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,11 +42,38 @@ class RandomnessModel:
         return total / (F.length(token) - 1)
 
 
+def _character_class(code: int) -> str:
+    """Digits, capitals and small letters are classes; any other character is one of its own."""
+    c = chr(code)
+    return "0" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c
+
+
+def _chances(seen: dict[int, int], used: set[int]) -> dict[int, float]:
+    """How likely each character follows another, by pair.
+
+    A fifth of the weight rests on the classes of both characters, so that two letters which the samples
+    never have side by side do not outweigh the rest of a token.
+    """
+    firsts, steps, leaves = Counter(), Counter(), Counter()
+    for pair, n in seen.items():
+        a, b = divmod(pair, 128)
+        firsts[a] += n
+        steps[_character_class(a), _character_class(b)] += n
+        leaves[_character_class(a)] += n
+    sizes = Counter(map(_character_class, used))
+    out = {}
+    for pair in range(128 * 128):
+        a, b = divmod(pair, 128)
+        ca, cb = _character_class(a), _character_class(b)
+        by_class = (steps[ca, cb] + 1) / (leaves[ca] + len(sizes) + 1) / max(1, sizes[cb])
+        out[pair] = 0.8 * seen.get(pair, 0) / firsts[a] + 0.2 * by_class if firsts[a] else by_class
+    return out
+
+
 def train_randomness(samples: DataFrame) -> RandomnessModel:
     """Fit both models to ``samples (token, is_random)``; tokens are ASCII, nulls are ignored.
 
-    The driver sees one count per pair of characters. Unseen pairs count as seen once in each model, so
-    that without samples every ratio is 0.
+    The driver sees one count per pair of characters. Without samples every ratio is 0.
     """
     at = F.explode(F.sequence(F.lit(1), F.length("token") - 1)).alias("at")
     pairs = samples.where("length(token) > 1").select("is_random", "token", at).select(
@@ -54,13 +82,8 @@ def train_randomness(samples: DataFrame) -> RandomnessModel:
     for row in pairs.groupBy("is_random", "pair").count().collect():
         seen[bool(row["is_random"])][row["pair"]] = row["count"]
     used = {c for one in seen.values() for pair in one for c in divmod(pair, 128)}
-    first = {kind: {a: sum(one.get(128 * a + b, 0) for b in used) for a in used} for kind, one in seen.items()}
-
-    def chance(kind: bool, a: int, b: int) -> float:
-        return (seen[kind].get(128 * a + b, 0) + 1) / (first[kind].get(a, 0) + max(1, len(used)))
-
-    return RandomnessModel(tuple(
-        round(math.log(chance(True, *divmod(pair, 128)) / chance(False, *divmod(pair, 128))), 4) for pair in range(128 * 128)))
+    random, ordinary = _chances(seen[True], used), _chances(seen[False], used)
+    return RandomnessModel(tuple(round(math.log(random[pair] / ordinary[pair]), 4) for pair in range(128 * 128)))
 
 
 def _matches(text: Column, pattern: str, kind: str, group: int, least: int) -> Column:
@@ -81,13 +104,22 @@ def _matches(text: Column, pattern: str, kind: str, group: int, least: int) -> C
 
 
 def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Samples from the texts themselves: values that the patterns find, and tokens of letters only."""
+    """Samples from the texts themselves: values that the patterns find, and ordinary identifiers.
+
+    Identifiers are long tokens of letters, and runs of four words joined in the ways that addresses, file
+    names and variables join them, every third with a number.
+    """
     whole = F.coalesce(F.col(text), F.lit(""))
     secret = F.concat(*(F.transform(_matches(whole, *_args(p)), lambda s: s["value"]) for p in PATTERNS))
     plain = F.regexp_extract_all(whole, F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{12,}(?![A-Za-z0-9+/_=-])"), F.lit(0))
+    runs = F.regexp_extract_all(whole, F.lit(r"(?<![^\x20\n])[A-Za-z]{2,}(?:\x20[A-Za-z]{2,}){3}(?![^\x20\n])"), F.lit(0))
+    joiner = lambda k: F.element_at(F.array(*map(F.lit, "-_/")), (k % 3 + 1).cast("int"))
+    number = lambda k: F.when(k % 9 < 3, F.concat(joiner(k), (k * 37 % 2100).cast("string"))).otherwise("")
+    joined = F.transform(runs, lambda run, k: F.concat(F.translate(run, " ", "-"), number(k)))
+    joined = F.transform(joined, lambda run, k: F.replace(run, F.lit("-"), joiner(k)))
     return docs.select(F.explode(F.array(
         F.struct(secret.alias("tokens"), F.lit(True).alias("is_random")),
-        F.struct(plain.alias("tokens"), F.lit(False).alias("is_random")))).alias("s")).select(
+        F.struct(F.concat(plain, joined).alias("tokens"), F.lit(False).alias("is_random")))).alias("s")).select(
         F.explode("s.tokens").alias("token"), "s.is_random")
 
 
