@@ -14,18 +14,34 @@ from pyspark.sql import functions as F
 from cartwise.llm.text_arrays import Spans, Texts, add_columns, mix, occurs_again, windows
 
 PARTS = 64
-#: A unit is a word, or a piece of this many bytes of a longer one.
+#: A unit is a word of up to this many bytes, or a piece of a longer one, this long on average.
 UNIT_BYTES = 8
+_LOOK_BACK = 4
 _RUN = 3
 _NONE = "----"
 
 
 def _units(texts: Texts) -> Spans:
+    """Words, the long ones cut wherever the bytes before a place say so.
+
+    A character put into a text without spaces thus changes the pieces around it and no later ones.
+    """
     words = texts.words()
-    pieces = -(-(words.ends - words.starts) // UNIT_BYTES)
-    first = np.concatenate(([0], np.cumsum(pieces)))
-    starts = np.repeat(words.starts, pieces) + UNIT_BYTES * (np.arange(first[-1]) - np.repeat(first[:-1], pieces))
-    return Spans(texts.data, starts, np.minimum(starts + UNIT_BYTES, np.repeat(words.ends, pieces)), first[words.first])
+    data = texts.data.astype(np.uint32)
+    n = max(len(data) - _LOOK_BACK, 0)
+    before = np.zeros(n, np.uint32)
+    for k in range(_LOOK_BACK):
+        before |= data[k:k + n] << np.uint32(8 * k)
+    cuts = np.flatnonzero(before * np.uint32(0x9E3779B1) < np.uint32((1 << 32) // UNIT_BYTES)) + _LOOK_BACK
+    if len(words):
+        word = np.maximum(np.searchsorted(words.starts, cuts, "right") - 1, 0)
+        start, end = words.starts[word], words.ends[word]
+        cuts = cuts[(end - start > UNIT_BYTES) & (cuts - start >= _LOOK_BACK) & (cuts < end)]
+    else:
+        cuts = cuts[:0]
+    starts = np.sort(np.concatenate((words.starts, cuts)), kind="stable")
+    ends = np.sort(np.concatenate((words.ends, cuts)), kind="stable")
+    return Spans(texts.data, starts, ends, np.searchsorted(starts, texts.offsets))
 
 
 def _numbered(runs: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -71,7 +87,8 @@ def fingerprints(column: pa.Array) -> list[str]:
 def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of ``text`` to each row as column ``name``, which replaces one of that name.
 
-    Equal texts have equal fingerprints. Null and empty texts have no runs, so all their parts are ``----``.
+    Equal texts have equal fingerprints, so repeated rows do too. Null and empty texts have no runs, so all their
+    parts are ``----``. Texts of any length are read whole.
     """
     return add_columns(docs, lambda b: {name: fingerprints(b.column(text))}, f"`{name}` string", text)
 
