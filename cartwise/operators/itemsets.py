@@ -8,7 +8,7 @@ integers, where ``f(S)`` is the number of the segment's baskets containing
 
 Two miners give the same answer:
 
-* ``apriori`` grows sets level by level with DataFrame joins and mines every
+* ``apriori`` grows sets level by level, keeps their baskets as bits and mines every
   segment in the same plan, each against its own minimum count;
 * ``fpgrowth`` runs MLlib's parallel FP-Growth.  MLlib mines one dataset at
   one threshold, so items are tagged with their segment (sets never mix
@@ -21,8 +21,8 @@ Output columns: ``segment_code, items (sorted), freq, support, n``.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,14 +47,6 @@ def segment_thresholds(baskets: DataFrame, min_support, min_baskets: int = 20) -
     )
 
 
-def basket_items(baskets: DataFrame) -> DataFrame:
-    """Long form ``(segment, basket, item)`` with null and repeated items dropped."""
-    return (
-        baskets.select(SEGMENT, CUSTOMER, F.explode(F.array_distinct(ITEMS)).alias(ITEM))
-        .where(F.col(ITEM).isNotNull())
-    )
-
-
 def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apriori",
                       max_len: int | None = None, min_baskets: int = 20,
                       partitions: int | None = None) -> DataFrame:
@@ -82,7 +74,9 @@ def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apri
     else:
         raise ValueError(f"unknown algorithm {algorithm!r}")
     # rules read the sets several times (splits and both sides' counts)
-    return materialize(sets)
+    sets = materialize(sets)
+    release(kept)
+    return sets
 
 
 def _with_support(sets: DataFrame) -> DataFrame:
@@ -93,107 +87,61 @@ def _with_support(sets: DataFrame) -> DataFrame:
     )
 
 
-def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None,
-            prune: bool = True) -> DataFrame:
-    """Level-wise mining with candidate generation and subset pruning.
+def apriori(baskets: DataFrame, limits: DataFrame, *, max_len: int | None = None) -> DataFrame:
+    """Level-wise mining on the baskets of each set, kept as bits.
 
-    Level ``k`` keeps, for every basket, the frequent ``k``-sets it contains
-    (``contained``).  Each such set is extended by a larger frequent item of
-    the same basket; extensions that are not Apriori candidates (a
-    ``(k)``-subset is infrequent) are dropped by a semi join, the rest are
-    counted with a map-side combined aggregate and held to the segment's
-    minimum count.  The loop stops at the first empty level or at ``max_len``.
-    Each level's contained sets are materialised, which keeps the plan from
-    growing with the number of levels.
+    Baskets are numbered within ranges of (segment, customer), and 64 of them
+    share a block.  A set has one row per block with a bit for each basket
+    that contains it.  Two frequent sets that differ in their last item only
+    give a candidate, whose baskets are the bits that both have; counting set
+    bits gives its frequency.  A basket's size never decides how many rows one
+    key has, and no row stands for a single basket and candidate.  The loop
+    stops at the first empty level or at ``max_len``.
     """
     limits = F.broadcast(limits)
-    items = basket_items(baskets).join(limits.select(SEGMENT), SEGMENT, "left_semi")
-
-    counts = items.groupBy(SEGMENT, ITEM).agg(F.count(F.lit(1)).alias("freq"))
-    frequent = materialize(
-        counts.join(limits, SEGMENT).where(F.col("freq") >= F.col("min_count"))
-        .select(SEGMENT, F.array(ITEM).alias(ITEMS), "freq", "n")
+    numbered = materialize(
+        baskets.join(limits.select(SEGMENT), SEGMENT, "left_semi")
+        .repartitionByRange(SEGMENT, CUSTOMER).sortWithinPartitions(SEGMENT, CUSTOMER)
+        .select(SEGMENT, ITEMS, F.monotonically_increasing_id().alias("number"))
     )
-    levels = [frequent]
-    single = frequent.select(SEGMENT, F.element_at(ITEMS, 1).alias(ITEM))
-    frequent_items = materialize(items.join(single, [SEGMENT, ITEM], "left_semi"))
-    contained = frequent_items.select(SEGMENT, CUSTOMER, F.array(ITEM).alias(ITEMS),
-                                      F.col(ITEM).alias("last"))
-    k = 1
-    while max_len is None or k < max_len:
-        k += 1
-        grown = (
-            contained.alias("c")
-            .join(frequent_items.alias("i"),
-                  (F.col(f"c.{SEGMENT}") == F.col(f"i.{SEGMENT}"))
-                  & (F.col(f"c.{CUSTOMER}") == F.col(f"i.{CUSTOMER}"))
-                  & (F.col(f"i.{ITEM}") > F.col("c.last")))
-            .select(F.col(f"c.{SEGMENT}").alias(SEGMENT), F.col(f"c.{CUSTOMER}").alias(CUSTOMER),
-                    F.concat(F.col(f"c.{ITEMS}"), F.array(F.col(f"i.{ITEM}"))).alias(ITEMS),
-                    F.col(f"i.{ITEM}").alias("last"))
-        )
-        if k > 2 and prune:
-            # at k = 2 every pair of frequent items is a candidate, so there is
-            # nothing to prune and the pairs are never enumerated per segment
-            grown = grown.join(_candidates(levels[-1].select(SEGMENT, ITEMS), k),
-                               [SEGMENT, ITEMS], "left_semi")
-        # grown rows are read twice (counted, then filtered to the frequent sets)
-        grown = materialize(grown)
-        level = (
-            grown.groupBy(SEGMENT, ITEMS).agg(F.count(F.lit(1)).alias("freq"))
+    members = (
+        numbered.select(SEGMENT, F.expr("number div 64").alias("block"),
+                        F.expr("shiftleft(1L, int(number % 64))").alias("bit"),
+                        F.explode(F.array_distinct(ITEMS)).alias(ITEM))
+        .where(F.col(ITEM).isNotNull())
+        .groupBy(SEGMENT, "block", F.array(ITEM).alias(ITEMS)).agg(F.bit_or("bit").alias("bits"))
+    )
+    levels: list[DataFrame] = []
+    stored = numbered
+    while True:
+        # read twice: counted, then filtered to the frequent sets
+        members = materialize(members)
+        release(stored)
+        stored = members
+        level = materialize(
+            members.groupBy(SEGMENT, ITEMS).agg(F.sum(F.bit_count("bits")).alias("freq"))
             .join(limits, SEGMENT).where(F.col("freq") >= F.col("min_count"))
             .select(SEGMENT, ITEMS, "freq", "n")
-            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        if level.isEmpty():
-            release(grown)
-            release(level)
-            break
-        next_contained = materialize(grown.join(level.select(SEGMENT, ITEMS), [SEGMENT, ITEMS],
-                                                "left_semi"))
-        release(grown)
-        if k > 2 and prune:
-            release(contained)
-        contained = next_contained
         levels.append(level)
-    result = levels[0]
-    for level in levels[1:]:
-        result = result.unionByName(level)
-    return _with_support(result)
-
+        if level.isEmpty() or len(levels) == max_len:
+            break
+        members = _joined(members.join(level.select(SEGMENT, ITEMS), [SEGMENT, ITEMS], "left_semi"))
+    release(stored)
+    return _with_support(reduce(DataFrame.unionByName, levels))
 
-def _candidates(previous: DataFrame, k: int) -> DataFrame:
-    """Apriori candidates of size ``k`` from the frequent ``k-1``-sets.
 
-    Two sets sharing their first ``k-2`` items join into one candidate, which
-    is kept only when every one of its ``k-1``-subsets is frequent.
-    """
-    keyed = previous.select(
-        SEGMENT, F.slice(ITEMS, 1, k - 2).alias("prefix"), F.element_at(ITEMS, -1).alias("last"),
-    )
-    a, b = keyed.alias("a"), keyed.alias("b")
-    joined = a.join(
-        b,
-        (F.col(f"a.{SEGMENT}") == F.col(f"b.{SEGMENT}"))
-        & (F.col("a.prefix") == F.col("b.prefix"))
-        & (F.col("a.last") < F.col("b.last")),
-    ).select(
-        F.col(f"a.{SEGMENT}").alias(SEGMENT),
-        F.concat(F.col("a.prefix"), F.array(F.col("a.last"), F.col("b.last"))).alias(ITEMS),
-    )
-    # every (k-1)-subset, obtained by dropping one position, must be frequent;
-    # the two subsets that built the candidate are frequent by construction
-    subsets = joined.select(
-        SEGMENT, ITEMS,
-        F.explode(F.sequence(F.lit(1), F.lit(k - 2))).alias("drop"),
-    ).select(
-        SEGMENT, ITEMS,
-        F.filter(ITEMS, lambda x, i: i != F.col("drop") - 1).alias("subset"),
+def _joined(members: DataFrame) -> DataFrame:
+    """Bits of all sets made of two that share everything but their last item."""
+    keyed = members.select(
+        SEGMENT, "block", F.slice(ITEMS, F.lit(1), F.size(ITEMS) - 1).alias("prefix"),
+        F.element_at(ITEMS, -1).alias("last"), "bits")
+    other = keyed.withColumnsRenamed({"last": "next", "bits": "more"})
+    return (
+        keyed.join(other, [SEGMENT, "block", "prefix"]).where("last < next AND bits & more <> 0")
+        .select(SEGMENT, "block", F.concat("prefix", F.array("last", "next")).alias(ITEMS),
+                F.expr("bits & more").alias("bits"))
     )
-    missing = subsets.join(
-        previous.select(SEGMENT, F.col(ITEMS).alias("subset")), [SEGMENT, "subset"], "left_anti"
-    ).select(SEGMENT, ITEMS)
-    return joined.join(missing, [SEGMENT, ITEMS], "left_anti")
 
 
 def fpgrowth(baskets: DataFrame, limits: DataFrame, *, batch_ratio: float = 1.2,
