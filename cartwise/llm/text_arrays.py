@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _CHUNK = 1 << 18
 _U64 = np.uint64
 
@@ -201,11 +201,15 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
 
+        def extended(part: pa.RecordBatch) -> pa.RecordBatch:
+            made = make(part)
+            columns = [part.column(c) for c in kept_names]
+            columns += [made[c] if isinstance(made[c], pa.Array) else pa.array(made[c], to_arrow_type(types[c])) for c in types]
+            return pa.RecordBatch.from_arrays(columns, kept_names + list(types))
+
         for batch in batches:
-            for part in slices(batch, text, limit):
-                made = make(part)
-                columns = [part.column(c) for c in kept_names]
-                columns += [made[c] if isinstance(made[c], pa.Array) else pa.array(made[c], to_arrow_type(types[c])) for c in types]
-                yield pa.RecordBatch.from_arrays(columns, kept_names + list(types))
+            yield from map(extended, slices(batch, text, limit))
+            # Spark keeps its Python workers for later stages; Arrow would keep what this batch took
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, T.StructType(kept + list(added)))
