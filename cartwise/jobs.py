@@ -31,6 +31,7 @@ JOBS = {
     "item_support_by_segment": purchases.item_support_by_segment,
     "basket_size_quantiles": purchases.basket_size_quantiles,
     "similar_items": purchases.similar_items,
+    "customer_purchase_groups": purchases.customer_purchase_groups,
     "capped_itemsets": mining.capped_itemsets,
     "apriori_itemsets": mining.apriori_itemsets,
     "fpgrowth_itemsets": mining.fpgrowth_itemsets,
@@ -48,6 +49,7 @@ JOBS = {
     "load_segment_models": models.load_segment_models,
     "retrain_one_segment": models.retrain_one_segment,
     "description_models": models.description_models,
+    "model_changes": models.model_changes,
     "suggest_items": suggestions.suggest_items,
     "suggest_recent_purchases": suggestions.suggest_recent_purchases,
     "suggestion_summary": suggestions.suggestion_summary,
@@ -57,6 +59,7 @@ JOBS = {
     "upload_quality_report": suggestions.upload_quality_report,
     "report_delimited_export": suggestions.report_delimited_export,
     "publish_suggestions": suggestions.publish_suggestions,
+    "expire_suggestion_reports": suggestions.expire_suggestion_reports,
     "explain_suggestions": evaluation.explain_suggestions,
     "threshold_sweep": evaluation.threshold_sweep,
     "backtest_suggestions": evaluation.backtest_suggestions,

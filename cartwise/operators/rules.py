@@ -143,3 +143,19 @@ def top_rules(rules: DataFrame, top: int) -> DataFrame:
     """The ``top`` first rules of each segment with their ``rank``; Spark cuts them before the shuffle."""
     w = Window.partitionBy(SEGMENT).orderBy(*_by_strength())
     return rules.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= top)
+
+
+def compare_rules(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every rule of either model with both models' figures.
+
+    ``change`` is ``new`` or ``gone`` for a rule that only one of them has, else ``kept``.
+    """
+    key = [SEGMENT, "antecedent", "consequent"]
+    figures = ["confidence", "lift", "support"]
+
+    def side(rules, name):
+        return rules.select(*key, *[F.col(c).alias(f"{name}_{c}") for c in figures], F.lit(True).alias(f"in_{name}"))
+
+    change = F.when(F.col("in_old").isNull(), "new").when(F.col("in_new").isNull(), "gone").otherwise("kept")
+    return side(old, "old").join(side(new, "new"), key, "full").select(
+        *key, change.alias("change"), *[f"{name}_{c}" for c in figures for name in ("old", "new")])

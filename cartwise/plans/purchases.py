@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import model_name, segment_slug
 from cartwise.operators import baskets as B
+from cartwise.operators.grouping import purchase_groups
 from cartwise.operators.ordinals import with_ordinal
 from cartwise.operators.similarity import most_similar
 from cartwise.plans.common import CHOSEN_SEGMENTS, SINCE, code_lines, tables
@@ -217,3 +218,17 @@ def similar_items(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
         .join(codes.select(F.col(ITEM).alias("similar"), F.col("item_code").alias("similar_code")), "similar")
         .select("item_code", "similar_code", "rank", "shared", "similarity")
     )
+
+
+def customer_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main country's customers in groups of similar baskets, as many as the country has segments.
+
+    Its present segments follow the order of first purchase and say nothing about what customers buy. A
+    customer of several of them has one basket here.
+    """
+    facts, products, groups = tables(spark, data_dir, "purchase_facts", "products", "shopper_groups")
+    main = groups.where(F.col(SEGMENT) == 0).select("country_name")
+    segments = groups.join(main, "country_name", "left_semi")
+    lines = B.coded_lines(facts, products, segments, purchases_only=True)
+    baskets = lines.groupBy(CUSTOMER).agg(F.array_sort(F.collect_set(ITEM)).alias(ITEMS))
+    return purchase_groups(baskets, segments.count())
