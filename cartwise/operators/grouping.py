@@ -49,7 +49,7 @@ def compare_with_profiles(grouped: DataFrame, k: int) -> DataFrame:
         F.when(best <= own + 1e-12, F.col("group_id")).otherwise((F.array_position("scores", best) - 1).cast("int")).alias("nearest"))
 
 
-def purchase_groups(baskets: DataFrame, k: int, restless: float = 0.01, max_rounds: int = 50) -> DataFrame:
+def purchase_groups(baskets: DataFrame, k: int, restless: float = 0.03, max_rounds: int = 50) -> DataFrame:
     """Put the customers of ``baskets (customer_id, items)`` into ``k`` groups; ``customer_id, group_id, similarity``.
 
     Ends when at most the share ``restless`` of the customers resembles another group's profile more than that
