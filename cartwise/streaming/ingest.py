@@ -33,5 +33,5 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, root: str) -> tuple[Da
 
 def stream_ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the export as a stream; the result equals the batch ingest."""
-    stream = table_stream(spark, data_dir, "export_lines", files_per_batch=1)
+    stream = table_stream(spark, data_dir, "export_lines")
     return ingest_stream(spark, stream, store_root(spark, data_dir, "export_line_stream"))[0]

@@ -69,6 +69,15 @@ def test_late_copies_are_dropped_and_a_stopped_batch_is_done_again(spark, tmp_pa
     assert numbers(ingest_stream(spark, stream(), root)) == [[1, 3, 4], [2]]
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    for n in range(4):
+        export_file(spark, str(tmp_path / "export_lines.parquet"), (n, 5), (n + 1, 5))
+    for name, size, batches in (("whole", {}, 1), ("split", {"batch_size": 1}, 4)):
+        found = ingest_stream(spark, common.table_stream(spark, str(tmp_path), "export_lines", **size), str(tmp_path / name))[0]
+        assert sorted(r.row_no for r in found.collect()) == [0, 1, 2, 3, 4]
+        assert len(list((tmp_path / name / "lines").glob("batch_id=*"))) == batches
+
+
 def test_streamed_baskets_grow_and_are_scored_like_whole_ones(spark, tmp_path):
     schema = "segment_code bigint, customer_id bigint, item string"
     source, root = str(tmp_path / "in"), str(tmp_path / "out")
