@@ -48,5 +48,5 @@ def counts_from_pairs(pairs: DataFrame) -> DataFrame:
 def stream_item_basket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream purchase lines and keep per-segment item basket counts current."""
     products, groups = tables(spark, data_dir, "products", "shopper_groups")
-    stream = coded_purchases(table_stream(spark, data_dir, "purchase_facts", 1), products, groups)
+    stream = coded_purchases(table_stream(spark, data_dir, "purchase_facts"), products, groups)
     return counts_from_pairs(store_new_pairs(spark, stream, store_root(spark, data_dir, "item_pair_stream")))
