@@ -75,5 +75,5 @@ def stream_score_new_purchases(spark: SparkSession, data_dir: str, since: str =
     products, groups = tables(spark, data_dir, "products", "shopper_groups")
     root = store_root(spark, data_dir, "basket_score_stream")
     chosen = groups.where(F.col(SEGMENT).isin(list(CHOSEN_SEGMENTS)))
-    recent = table_stream(spark, data_dir, "purchase_facts", 1).where(F.col("purchase_date") >= F.lit(since).cast("date"))
+    recent = table_stream(spark, data_dir, "purchase_facts").where(F.col("purchase_date") >= F.lit(since).cast("date"))
     return score_stream(spark, coded_purchases(recent, products, chosen), fixed_rules(spark, data_dir, root), root)
