@@ -85,6 +85,12 @@ def test_delimited_round_trip_keeps_nulls_empty_text_and_doubles(spark):
     assert back == sorted(df.collect())
 
 
+def test_delimited_text_of_one_task_is_dealt_over_files(spark, tmp_path):
+    rows = 2 * delimited.ROWS_PER_FILE + 1
+    delimited.write_tables(str(tmp_path), {"t": spark.range(rows).coalesce(1)}, verify=True)
+    assert len(list((tmp_path / "t").glob("part-*.csv"))) == 3
+
+
 def test_ordinals_match_a_global_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"))
     got = with_ordinal(df, [F.col("k")], partitions=7)
