@@ -49,3 +49,14 @@ def test_purchase_view_deals_lines_out_by_their_number(spark, monkeypatch, broad
         for r in got:
             sizes[r["part"]] = sizes.get(r["part"], 0) + 1
         assert max(sizes.values()) < 2000
+
+
+def test_basket_flags_mark_first_last_neighbouring_and_no_items(spark):
+    # bought: first and last item, neighbours, everything, nothing that was not returned
+    bought = {1: "ae", 2: "bc", 3: "abcde", 4: ""}
+    rows = [(s, c, i, 2) for s in (1, 2) for c, items in bought.items() for i in items]
+    rows += [(1, 4, "c", -1), (2, 4, "f", 3), (2, 4, "f", -3)]
+    lines = spark.createDataFrame(rows, "segment_code long, customer_id long, item string, quantity long")
+    got = sorted(map(tuple, B.basket_flags(lines).collect()))
+    assert got == sorted((s, c, i, int(i in items)) for s, all_items in ((1, "abcde"), (2, "abcdef"))
+                         for c, items in bought.items() for i in all_items)
