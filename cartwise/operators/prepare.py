@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import as_integer, purchase_day, round_money
+from cartwise.operators.materialize import materialize
 from cartwise.operators.ordinals import with_ordinal
 
 POSITION = ["export_file", "sheet_name", "row_no"]
@@ -128,14 +129,16 @@ def segment_override(lines: DataFrame, codes: DataFrame | None = None,
 
     Lines keep every export column plus ``customer_code`` and
     ``segment_code``; country codes and blocks are joined by their own keys,
-    so repeated lines stay one row each.
+    so repeated lines stay one row each.  Both are short lists (countries, and
+    the customers of the blocks), so they are broadcast: dealt out by country,
+    most lines would meet in one task.
     """
     codes = codes if codes is not None else first_seen_country_codes(lines)
     blocks = blocks if blocks is not None else block_segments(lines)
     base = with_customer(lines).withColumn("customer_code", as_integer(F.col("customer_id")))
     return (
-        base.join(codes.select("country", "country_code"), "country", "left")
-        .join(blocks.select("customer_code", "block_code"), "customer_code", "left")
+        base.join(F.broadcast(codes.select("country", "country_code")), "country", "left")
+        .join(F.broadcast(blocks.select("customer_code", "block_code")), "customer_code", "left")
         .withColumn("segment_code", F.coalesce(F.col("block_code"), F.col("country_code")).cast("long"))
         .drop("block_code", "country_code")
     )
@@ -225,7 +228,7 @@ def fact_table(segmented: DataFrame, customers: DataFrame, items: DataFrame,
     return (
         segmented.drop("customer_id").join(customers.select("customer_code", "customer_id"), "customer_code", "left")
         .join(items.select(F.col("item_code").alias("stock_code"), "item_id"), "stock_code", "left")
-        .join(segments.select("segment_code", "segment_id"), "segment_code", "left")
+        .join(F.broadcast(segments.select("segment_code", "segment_id")), "segment_code", "left")
         .select(
             "line_id", "invoice", "item_id", "customer_id", "segment_id",
             purchase_day(F.col("invoice_date")).alias("purchase_date"), "quantity",
@@ -284,8 +287,8 @@ def merge_star(star: dict[str, DataFrame], segmented: DataFrame, names: DataFram
     """
     facts, shoppers, products, groups = (star["purchase_facts"], star["shoppers"],
                                          star["products"], star["shopper_groups"])
-    lines = (segmented.join(facts.select(*POSITION), POSITION, "left_anti")
-             .dropDuplicates(POSITION))
+    # every new table is made from these lines
+    lines = materialize(segmented.join(facts.select(*POSITION), POSITION, "left_anti").dropDuplicates(POSITION))
 
     firsts = (lines.join(shoppers.select("customer_code"), "customer_code", "left_anti")
               .groupBy("customer_code").agg(F.min(F.struct("segment_code", *POSITION)).alias("first")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwise.operators import baskets as B
 from cartwise.operators import labels
+from cartwise.operators import prepare as P
 
 
 @contextmanager
@@ -60,3 +61,14 @@ def test_basket_flags_mark_first_last_neighbouring_and_no_items(spark):
     got = sorted(map(tuple, B.basket_flags(lines).collect()))
     assert got == sorted((s, c, i, int(i in items)) for s, all_items in ((1, "abcde"), (2, "abcdef"))
                          for c, items in bought.items() for i in all_items)
+
+
+def test_segments_are_given_without_gathering_the_lines_of_a_country(spark):
+    lines = spark.range(600).repartition(6).select(
+        F.lit("A").alias("country"), F.lit(7.0).alias("customer_id"), F.col("id").alias("row_no"))
+    codes = spark.createDataFrame([("A", 3), ("B", 4)], "country string, country_code long")
+    blocks = spark.createDataFrame([(8, 41)], "customer_code long, block_code long")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        got = P.segment_override(lines, codes, blocks).select("segment_code", F.spark_partition_id().alias("part")).collect()
+    assert [r["segment_code"] for r in got] == [3] * 600
+    assert len({r["part"] for r in got}) == 6
