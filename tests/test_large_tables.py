@@ -64,8 +64,8 @@ def test_basket_flags_mark_first_last_neighbouring_and_no_items(spark):
 
 
 def test_segments_are_given_without_gathering_the_lines_of_a_country(spark):
-    lines = spark.range(600).repartition(6).select(
-        F.lit("A").alias("country"), F.lit(7.0).alias("customer_id"), F.col("id").alias("row_no"))
+    lines = spark.createDataFrame(
+        [("A", 7.0, i) for i in range(600)], "country string, customer_id double, row_no long").repartition(6)
     codes = spark.createDataFrame([("A", 3), ("B", 4)], "country string, country_code long")
     blocks = spark.createDataFrame([(8, 41)], "customer_code long, block_code long")
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
