rule_lift_class: drop rare items from baskets once, before FP-Growth reads them again and again

Symptom: Mining rules took 1665 CPU seconds per GB of input, although the purchase lines are scanned only once.
Evidence: Segments are mined in 14 FP-Growth fits over 6 million lines. Every fit read all stored baskets twice, with all their items, though only items that meet their segment's minimum count can be in a frequent set.
Fix: Frequent items are counted once for all segments, and the fits read baskets that hold only those. All jobs that mine with FP-Growth gain from it.
Effect: at 1 GB of input CPU 1443 -> 1274 s, shuffle 0.71 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.03 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 13668 -> 12742 s, shuffle 4.05 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 25.95 -> 12.16 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1007 -> 874 s, shuffle 0.53 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.68 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -68,6 +68,8 @@ def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apri
     if algorithm == "apriori":
         sets = apriori(kept, limits, max_len=max_len)
     elif algorithm == "fpgrowth":
+        whole, kept = kept, materialize(with_frequent_items(kept, limits))
+        release(whole)
         sets = fpgrowth(kept, limits, partitions=partitions)
         if max_len is not None:
             sets = sets.where(F.size(ITEMS) <= max_len)
@@ -79,6 +81,25 @@ def frequent_itemsets(baskets: DataFrame, min_support, *, algorithm: str = "apri
     return sets
 
 
+def with_frequent_items(baskets: DataFrame, limits: DataFrame) -> DataFrame:
+    """Baskets of the segments in ``limits`` without items that are too rare in their segment to be in a frequent set.
+
+    FP-Growth reads the baskets twice for every fit, so rare items are dropped
+    once before all of them.  Every basket stays, even if it ends up empty.  A
+    segment has at most as many frequent items as its mean basket size divided
+    by the minimum support, so their lists are small enough to broadcast.
+    """
+    frequent = (
+        baskets.select(SEGMENT, F.explode(F.array_distinct(ITEMS)).alias(ITEM)).where(F.col(ITEM).isNotNull())
+        .groupBy(SEGMENT, ITEM).agg(F.count(F.lit(1)).alias("freq"))
+        .join(F.broadcast(limits), SEGMENT).where(F.col("freq") >= F.col("min_count"))
+        .groupBy(SEGMENT).agg(F.collect_list(ITEM).alias("frequent"))
+    )
+    lists = limits.select(SEGMENT).join(frequent, SEGMENT, "left")
+    return baskets.join(F.broadcast(lists), SEGMENT).select(
+        SEGMENT, F.array_intersect(ITEMS, F.coalesce("frequent", F.array())).alias(ITEMS))
+
+
 def _with_support(sets: DataFrame) -> DataFrame:
     return sets.select(
         SEGMENT, ITEMS, F.col("freq").cast("long").alias("freq"),

@@ -58,6 +58,23 @@ def test_minimum_count_of_one_keeps_every_subset(spark, algorithm):
     assert len(found) == 2 ** 4 - 1 + 1 and found[("a", "b", "c", "d")] == 1
 
 
+def test_rare_items_are_dropped_before_sets_are_grown(spark):
+    df = basket_frame(spark, [["a", "b", "b", None], ["a", "x"], ["b"], ["y"], []]).union(
+        basket_frame(spark, [["x"], ["x", "a"]], segment=2)).union(basket_frame(spark, [["a"]], segment=3))
+    limits = spark.createDataFrame([(1, 5, 2), (2, 2, 2)], "segment_code bigint, n bigint, min_count bigint")
+    left = sorted((r["segment_code"], r["items"]) for r in I.with_frequent_items(df, limits).collect())
+    assert left == [(1, []), (1, []), (1, ["a"]), (1, ["a", "b"]), (1, ["b"]), (2, ["x"]), (2, ["x"])]
+
+
+@pytest.mark.parametrize("algorithm", ALGORITHMS)
+def test_repeated_null_and_missing_items(spark, algorithm):
+    df = basket_frame(spark, [["a", "b", "b", None], ["b", "a"], [None], []]).union(
+        basket_frame(spark, [["c"], ["d"], []], segment=2))
+    found = I.frequent_itemsets(df, "0.5", algorithm=algorithm, min_baskets=1)
+    assert {(r["segment_code"], *r["items"]): r["freq"] for r in found.collect()} == {
+        (1, "a"): 2, (1, "b"): 2, (1, "a", "b"): 2}
+
+
 EXPECTED_SPLITS = {
     # (antecedent, consequent): support, confidence, lift, leverage, conviction
     ("A", "B"): (0.6, 0.75, 1.25, 0.12, 1.6),
